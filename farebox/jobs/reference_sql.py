@@ -1,9 +1,9 @@
 """Reference SQL for the jobs, used to test them against an independent engine.
 
 Each ``sql/<job>.sql`` file states in plain SQL what one job returns, over
-views named like the landed tables.  Files that read ``staged`` get the
-staged-trips query prepended as a common table expression, so every text
-returned here is self-contained.
+views named like the landed tables.  Files that read a shared view such as
+``staged`` get its defining query prepended as a common table expression, so
+every text returned here is self-contained.
 """
 
 from __future__ import annotations
@@ -22,13 +22,20 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+# Views that some reference queries read, each defined by another SQL file.
+SHARED_VIEWS = {"staged": "staged_trips", "ingested": "ingest_trips"}
+
+
 def reference_sql(name: str) -> str:
     """Self-contained SQL for job ``name``."""
-    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
-    if name == "staged_trips" or not re.search(r"\bstaged\b", body):
-        return body.strip()
-    staged = _strip_comments((SQL_DIR / "staged_trips.sql").read_text()).strip()
-    body = body.strip()
+    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip()
+    ctes = []
+    for view, source in SHARED_VIEWS.items():
+        if source != name and re.search(rf"\b{view}\b", body):
+            text = _strip_comments((SQL_DIR / f"{source}.sql").read_text()).strip()
+            ctes.append(f"{view} AS (\n{text}\n)")
+    if not ctes:
+        return body
     if body.upper().startswith("WITH "):
-        return f"WITH staged AS (\n{staged}\n),\n{body[5:]}"
-    return f"WITH staged AS (\n{staged}\n)\n{body}"
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farebox.operators.joins import DEFAULT_BROADCAST_ROWS, lookup, rows_at_most
+from farebox.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_row_counts, lookup
 
 
 @dataclass
@@ -24,11 +24,19 @@ class Lookups:
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        self._small: dict[str, bool] = {}
+        self._small: dict[str, bool] | None = None
 
     def small(self, name: str) -> bool:
-        if name not in self._small:
-            self._small[name] = rows_at_most(getattr(self, name), self.max_broadcast_rows)
+        """Whether a lookup is proven small enough to broadcast.
+
+        All three row counts are bounded (at most one row past the limit is
+        read from each) and taken in a single job.
+        """
+        if self._small is None:
+            self._small = bounded_row_counts(
+                {n: getattr(self, n) for n in ("payments", "rate_codes", "zones")},
+                self.max_broadcast_rows,
+            )
         return self._small[name]
 
 

@@ -20,6 +20,20 @@ def rows_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def bounded_row_counts(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """For each named frame, whether it has at most ``max_rows`` rows, decided
+    in one job that reads at most ``max_rows + 1`` rows of each."""
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        for name, df in frames.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["name"]: r["n"] for r in union.collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its row count is proven small."""
     return F.broadcast(df) if rows_at_most(df, max_rows) else df

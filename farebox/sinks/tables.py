@@ -23,14 +23,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import storage
 from farebox.functions.datetimes import (
     Moment,
-    as_date,
     as_datetime,
     days_covering,
     in_time_window,
@@ -87,26 +86,28 @@ def read_day_table(spark: SparkSession, table: DayPartitionedTable) -> DataFrame
     return stored.select(*table.schema.fieldNames())
 
 
-def _range_layout(df: DataFrame, day_column: str, order_column: str | None) -> DataFrame:
-    """Give each write task a contiguous time range, so every day is written
-    as a few large files instead of one small file per task and day."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [day_column] + ([order_column] if order_column else [])
-    return df.repartitionByRange(max(n, 1), *cols)
+def _day_layout(df: DataFrame, day_column: str) -> DataFrame:
+    """Group rows by day before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large day over several
+    tasks and merge small days, so every day is written as a few files of a
+    sensible size with no sampling pass and no day forced into one task.
+    """
+    return df.hint("rebalance", day_column)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """The result becomes the whole table; nothing of the old contents survives."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = _range_layout(df, partition_by, None).write.mode("overwrite").partitionBy(partition_by)
+        writer = _day_layout(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
 
 
 def full_refresh(df: DataFrame, table: DayPartitionedTable) -> None:
     """Rebuild a day-partitioned table from scratch, days outside the new
     range included."""
-    laid_out = _range_layout(table.with_day(df), table.partition_column, table.time_column)
+    laid_out = _day_layout(table.with_day(df), table.partition_column)
     laid_out.write.mode("overwrite").partitionBy(table.partition_column).parquet(table.path)
 
 
@@ -150,22 +151,24 @@ def _publish(
     stop_after_days: int | None,
 ) -> WindowReplacement:
     part = table.partition_column
-    # Bounded by the number of days in the window, which the caller fixed.
-    present = sorted(r[0] for r in rows.select(part).distinct().collect())
-    to_write = present
     if stop_after_days is not None:
-        to_write = present[:stop_after_days]
-        rows = rows.where(F.col(part).isin(to_write))
-    if to_write:
-        laid_out = _range_layout(rows, part, table.time_column)
-        (
-            laid_out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(table.path)
-        )
+        # Simulate a run that stops part-way: write only the first days.
+        first = sorted(window_days)[:stop_after_days]
+        rows = rows.where(F.col(part).isin(first))
+    # The days actually written are gathered while writing (bounded by the
+    # window's day count), so the rows are computed exactly once.
+    seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+    observed = rows.observe(seen, F.collect_set(F.col(part)).alias("days"))
+    (
+        _day_layout(observed, part)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part)
+        .parquet(table.path)
+    )
+    present = sorted(seen.get.get("days") or [])
     if stop_after_days is not None:
-        raise WindowReplaceInterrupted(f"stopped after writing {len(to_write)} of {len(present)} days")
+        raise WindowReplaceInterrupted(f"stopped after writing {len(present)} days")
     removed = []
     for day in window_days:
         if day in present:
@@ -247,13 +250,9 @@ def replace_date_window(
     if last_excl <= first:
         return WindowReplacement([], [], False)
     days = days_covering(first, last_excl)
-    part = table.partition_column
     day = table.day()
     new = table.with_day(
         new_rows.where((day >= F.lit(first)) & (day < F.lit(last_excl)))
     )
     return _publish(new_rows.sparkSession, new, table, days, stop_after_days)
 
-
-def window_days(start: Moment, end: Moment) -> list[dt.date]:
-    return days_covering(as_date(start), as_date(end))

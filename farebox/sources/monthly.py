@@ -104,12 +104,38 @@ def scan_landed_tables(
     end: Moment,
     file_column: str = "source_file",
 ) -> MonthlyScan:
-    """``MonthlyScan`` over landed tables keyed by taxi type."""
+    """``MonthlyScan`` over landed tables keyed by taxi type.
+
+    The files present are listed first: one small aggregate over the file-name
+    column (bounded by the number of months in the run) tells which expected
+    files hold rows; absent or empty ones are skipped.
+    """
     scan = MonthlyScan()
+    wanted = month_manifest(list(taxi_types), start, end)
+    listings = []
     for taxi_type in taxi_types:
-        if taxi_type not in tables:
-            scan.skipped_files.append((taxi_type, "no landed table"))
+        names = [n for t, n in wanted if t == taxi_type]
+        if taxi_type not in tables or not names:
             continue
-        rows = landed_months(tables[taxi_type], taxi_type, start, end, file_column)
-        scan.parts.append((taxi_type, rows.drop(file_column)))
+        listings.append(
+            landed_months(tables[taxi_type], taxi_type, start, end, file_column)
+            .select(F.lit(taxi_type).alias("taxi_type"), F.col(file_column).alias("file_name"))
+            .distinct()
+        )
+    present: set[tuple[str, str]] = set()
+    if listings:
+        union = listings[0]
+        for df in listings[1:]:
+            union = union.unionByName(df)
+        present = {(r["taxi_type"], r["file_name"]) for r in union.collect()}
+    for taxi_type, name in wanted:
+        if (taxi_type, name) in present:
+            scan.read_files.append(name)
+        else:
+            scan.skipped_files.append((name, "missing or empty"))
+    for taxi_type in taxi_types:
+        names = [n for t, n in present if t == taxi_type]
+        if names:
+            rows = tables[taxi_type].where(F.col(file_column).isin(sorted(names)))
+            scan.parts.append((taxi_type, rows.drop(file_column)))
     return scan
