@@ -256,3 +256,17 @@ def replace_date_window(
     )
     return _publish(new_rows.sparkSession, new, table, days, stop_after_days)
 
+
+def replace_days(
+    rows: DataFrame,
+    table: DayPartitionedTable,
+    days: list[dt.date],
+    *,
+    stop_after_days: int | None = None,
+) -> WindowReplacement:
+    """Replace exactly the listed days; rows of other days are rejected and
+    listed days without rows are removed."""
+    if not days:
+        return WindowReplacement([], [], False)
+    new = table.with_day(rows.where(table.day().isin(list(days))))
+    return _publish(rows.sparkSession, new, table, sorted(days), stop_after_days)
