@@ -54,15 +54,17 @@ def to_double(c: Column | str, data_type: T.DataType) -> Column:
     return F.nanvl(d, F.lit(None).cast("double"))
 
 
-def utc_wall_clock(c: Column, session_time_zone: str) -> Column:
-    """Turn an instant (TIMESTAMP) into its UTC wall-clock time (TIMESTAMP_NTZ)."""
-    local = c.cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local)
+def utc_wall_clock(c: Column) -> Column:
+    """Turn an instant (TIMESTAMP) into its UTC wall-clock time (TIMESTAMP_NTZ).
+
+    Microseconds since the epoch are added to the NTZ epoch, so the result
+    does not depend on the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
 
 
-def to_utc_timestamp_ntz(
-    c: Column | str, data_type: T.DataType, session_time_zone: str
-) -> Column:
+def to_utc_timestamp_ntz(c: Column | str, data_type: T.DataType) -> Column:
     """Parse any source time into a UTC TIMESTAMP_NTZ.
 
     Naive text and TIMESTAMP_NTZ values are UTC as written.  Text carrying an
@@ -73,7 +75,7 @@ def to_utc_timestamp_ntz(
     if isinstance(data_type, T.TimestampNTZType):
         return c
     if isinstance(data_type, T.TimestampType):
-        return utc_wall_clock(c, session_time_zone)
+        return utc_wall_clock(c)
     if isinstance(data_type, T.DateType):
         return c.cast("timestamp_ntz")
     if not isinstance(data_type, T.StringType):
@@ -84,7 +86,7 @@ def to_utc_timestamp_ntz(
     naive = s.try_cast("timestamp_ntz")
     instant = s.try_cast("timestamp")
     return (
-        F.when(well_formed & zoned, utc_wall_clock(instant, session_time_zone))
+        F.when(well_formed & zoned, utc_wall_clock(instant))
         .when(well_formed, naive)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )

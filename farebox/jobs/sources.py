@@ -58,12 +58,11 @@ def union_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire text times parsed to UTC; unparseable values become NULL."""
     fhv = read_table(spark, data_dir, "fhv_tripdata")
-    tz = spark.conf.get("spark.sql.session.timeZone")
     types = dict((f.name, f.dataType) for f in fhv.schema.fields)
     return fhv.select(
         "source_file",
-        to_utc_timestamp_ntz("pickup_datetime", types["pickup_datetime"], tz).alias("pickup_datetime"),
-        to_utc_timestamp_ntz("dropOff_datetime", types["dropOff_datetime"], tz).alias("dropoff_datetime"),
+        to_utc_timestamp_ntz("pickup_datetime", types["pickup_datetime"]).alias("pickup_datetime"),
+        to_utc_timestamp_ntz("dropOff_datetime", types["dropOff_datetime"]).alias("dropoff_datetime"),
     )
 
 
@@ -173,8 +172,7 @@ def fhv_base_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily for-hire trips per dispatching base, and those shared with an
     affiliated base."""
     fhv = read_table(spark, data_dir, "fhv_tripdata")
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    pickup = to_utc_timestamp_ntz("pickup_datetime", fhv.schema["pickup_datetime"].dataType, tz)
+    pickup = to_utc_timestamp_ntz("pickup_datetime", fhv.schema["pickup_datetime"].dataType)
     shared = F.col("Affiliated_base_number").isNotNull() & ~F.col("Affiliated_base_number").eqNullSafe(
         F.col("dispatching_base_num"))
     return (

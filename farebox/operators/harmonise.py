@@ -109,7 +109,6 @@ def coerce_raw(harmonised: DataFrame) -> DataFrame:
     Whole numbers become bigint and anything else NULL; NaN and junk amounts
     become NULL; times become UTC TIMESTAMP_NTZ with unparseable values NULL.
     """
-    tz = harmonised.sparkSession.conf.get("spark.sql.session.timeZone")
     types = {f.name: f.dataType for f in harmonised.schema.fields}
     out = []
     for canonical in RAW_COLUMNS:
@@ -117,13 +116,13 @@ def coerce_raw(harmonised: DataFrame) -> DataFrame:
             continue
         source_type = types[canonical]
         if canonical in ("pickup_datetime", "dropoff_datetime"):
-            expr = to_utc_timestamp_ntz(canonical, source_type, tz)
+            expr = to_utc_timestamp_ntz(canonical, source_type)
         elif canonical in RAW_LONG_COLUMNS:
             expr = to_long(canonical, source_type)
         elif canonical in RAW_DOUBLE_COLUMNS:
             expr = to_double(canonical, source_type)
         elif canonical == "extracted_at":
-            expr = to_utc_timestamp_ntz(canonical, source_type, tz)
+            expr = to_utc_timestamp_ntz(canonical, source_type)
         else:
             expr = F.col(canonical).cast(RAW_SCHEMA[canonical].dataType)
         out.append(expr.alias(canonical))

@@ -27,7 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform_timestamps(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Make the schema's TIMESTAMP_NTZ columns NTZ even if the files were read
     as instants (a session may turn NTZ inference off)."""
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     types = dict(df.dtypes)
     out = []
     for c in df.columns:
@@ -37,7 +36,7 @@ def conform_timestamps(df: DataFrame, schema: T.StructType) -> DataFrame:
             and isinstance(field.dataType, T.TimestampNTZType)
             and types[c] == "timestamp"
         ):
-            out.append(utc_wall_clock(F.col(c), tz).alias(c))
+            out.append(utc_wall_clock(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)

@@ -26,12 +26,11 @@ def as_instant(wall_clock_utc: str) -> F.Column:
 
 def late_row_counts(raw_stream: DataFrame, allowed_lateness: str = "14 days") -> DataFrame:
     """Rows per pickup day (UTC), final once the watermark passes the day."""
-    tz = raw_stream.sparkSession.conf.get("spark.sql.session.timeZone")
     return (
         raw_stream.where(F.col("pickup_datetime").isNotNull())
         .select(as_instant("pickup_datetime").alias("pickup_at"))
         .withWatermark("pickup_at", allowed_lateness)
         .groupBy(F.window("pickup_at", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.to_date(utc_wall_clock(F.col("day.start"), tz)).alias("trip_date"), "row_count")
+        .select(F.to_date(utc_wall_clock(F.col("day.start"))).alias("trip_date"), "row_count")
     )
