@@ -25,8 +25,12 @@ def as_date(value: Moment) -> dt.date:
 
 
 def ts_literal(value: Moment) -> Column:
-    """A TIMESTAMP_NTZ literal, so comparisons push down to Parquet as is."""
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal, so comparisons push down to Parquet as is.
+
+    Built from ISO text: a Python datetime literal would become an instant in
+    the session time zone and shift the bound when that zone is not UTC.
+    """
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_time_window(column: str | Column, start: Moment, end: Moment) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import storage
+from farebox.functions.datetimes import ts_literal
 from farebox.operators import players as ops
 from farebox.quality.checks import run_checks
 from farebox.quality.suites import player_stats_checks
@@ -71,7 +72,7 @@ def replace_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = storage.new_workspace(spark, "replace")
     path = f"{root}/player_stats"
     players = _players(spark, data_dir)
-    early = players.where(F.col("fetched_at") < F.lit(dt.datetime(2024, 6, 23)).cast("timestamp_ntz"))
+    early = players.where(F.col("fetched_at") < ts_literal(dt.datetime(2024, 6, 23)))
     replace_table(ops.player_stats(early), path)
     replace_table(ops.player_stats(players), path)
     return storage.read_parquet_or_empty(spark, path, PLAYER_STATS_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from farebox import storage
 from farebox.functions.coerce import to_double, to_long, to_utc_timestamp_ntz
-from farebox.functions.datetimes import month_manifest
+from farebox.functions.datetimes import month_manifest, ts_literal
 from farebox.jobs import common
 from farebox.operators.harmonise import harmonise, schema_drift, trim_column_names, union_by_name
 from farebox.plans.ingest import DEFAULT_TAXI_TYPES, ingest_trips
@@ -131,7 +131,7 @@ def append_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts of early runs, append the later runs, read back."""
     path = f"{storage.new_workspace(spark, 'append')}/raw_trips"
     raw = common.raw(spark, data_dir)
-    cutoff = F.lit(dt.datetime(2024, 4, 1)).cast("timestamp_ntz")
+    cutoff = ts_literal(dt.datetime(2024, 4, 1))
     replace_table(raw.where(F.col("extracted_at") < cutoff), path)
     append_table(raw.where(F.col("extracted_at") >= cutoff), path)
     return storage.read_parquet_or_empty(spark, path, RAW_SCHEMA)

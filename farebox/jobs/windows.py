@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox import storage
 from farebox.jobs import common
+from farebox.functions.datetimes import ts_literal
 from farebox.jobs.sources import RUN_TIME, landed
 from farebox.operators import reports as rpt
 from farebox.operators.staging import stage_trips
@@ -35,7 +36,7 @@ from farebox.sources.monthly import scan_landed_tables
 
 
 def _extracted_before(raw: DataFrame, when: dt.datetime) -> DataFrame:
-    return raw.where(F.col("extracted_at") < F.lit(when).cast("timestamp_ntz"))
+    return raw.where(F.col("extracted_at") < ts_literal(when))
 
 
 def replace_time_window_job(spark: SparkSession, data_dir: str) -> DataFrame:

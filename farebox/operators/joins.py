@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox import storage
+
 # Lookups this small are always safe to ship to every executor.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -20,18 +22,42 @@ def rows_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# Size decisions for file-backed frames, keyed by plan and file listing, so a
+# lookup read by many jobs of one process is counted once.
+_SMALL_CACHE: dict[tuple, bool] = {}
+
+
+def _cache_key(df: DataFrame, max_rows: int) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    sizes = tuple(storage.file_size(df.sparkSession, f) for f in sorted(files))
+    return (df.semanticHash(), tuple(sorted(files)), sizes, max_rows)
+
+
 def bounded_row_counts(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """For each named frame, whether it has at most ``max_rows`` rows, decided
-    in one job that reads at most ``max_rows + 1`` rows of each."""
-    parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        for name, df in frames.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["name"]: r["n"] for r in union.collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
+    in one job that reads at most ``max_rows + 1`` rows of each.
+
+    Frames read from unchanged files are decided once per process.
+    """
+    keys = {name: _cache_key(df, max_rows) for name, df in frames.items()}
+    out = {name: _SMALL_CACHE[k] for name, k in keys.items() if k is not None and k in _SMALL_CACHE}
+    todo = {name: df for name, df in frames.items() if name not in out}
+    if todo:
+        parts = [
+            df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+            for name, df in todo.items()
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        counts = {r["name"]: r["n"] for r in union.collect()}
+        for name in todo:
+            out[name] = counts.get(name, 0) <= max_rows
+            if keys[name] is not None:
+                _SMALL_CACHE[keys[name]] = out[name]
+    return out
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.datetimes import Moment, as_datetime
+from farebox.functions.datetimes import Moment, ts_literal
 from farebox.operators.harmonise import coerce_raw, harmonise
 from farebox.schema import RAW_COLUMNS, RAW_SCHEMA
 from farebox.sinks.tables import append_table, replace_table
@@ -34,7 +34,7 @@ def raw_trips(spark: SparkSession, scan: MonthlyScan, extracted_at: Moment) -> D
     """Typed raw trips from a monthly scan; every source row is kept."""
     if scan.empty:
         return empty_raw(spark)
-    stamp = F.lit(as_datetime(extracted_at)).cast("timestamp_ntz")
+    stamp = ts_literal(extracted_at)
     parts = [
         coerce_raw(harmonise(df, taxi_type)).withColumn("extracted_at", stamp)
         for taxi_type, df in scan.parts

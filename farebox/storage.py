@@ -69,6 +69,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names if not n.startswith(("_", "."))]
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Length in bytes of a file (-1 if it is absent)."""
+    fs, p = _jvm_path(spark, path)
+    return int(fs.getFileStatus(p).getLen()) if fs.exists(p) else -1
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the current run."""
     fs, p = _jvm_path(spark, path)

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.coerce import utc_wall_clock
+from farebox.functions.datetimes import ts_literal
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def as_instant(wall_clock_utc: str) -> F.Column:
     """A UTC wall-clock TIMESTAMP_NTZ as an instant (watermarks need one)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(wall_clock_utc))
+    micros = F.timestamp_diff("MICROSECOND", ts_literal(_EPOCH), F.col(wall_clock_utc))
     return F.timestamp_micros(micros)
 
 

@@ -6,13 +6,14 @@ import math
 
 import pyspark.sql.functions as F
 
+from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common, models
 from farebox.schema import DEDUP_KEY
 
 
 def _june_and_train(spark, sf001):
     staged = common.staged(spark, sf001)
-    cutoff = F.lit(models.TRAIN_CUTOFF).cast("timestamp_ntz")
+    cutoff = ts_literal(models.TRAIN_CUTOFF)
     return staged.where(F.col("pickup_datetime") < cutoff), staged.where(F.col("pickup_datetime") >= cutoff)
 
 

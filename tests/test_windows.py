@@ -10,6 +10,7 @@ import datetime as dt
 
 import pyspark.sql.functions as F
 
+from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common, windows
 from farebox.operators import reports as rpt
 from farebox.operators.staging import stage_trips
@@ -17,11 +18,11 @@ from tests.frames import assert_same_rows
 
 
 def _before(raw, when):
-    return raw.where(F.col("extracted_at") < F.lit(when).cast("timestamp_ntz"))
+    return raw.where(F.col("extracted_at") < ts_literal(when))
 
 
 def _outside(df, start, end):
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = ts_literal(start), ts_literal(end)
     return df.where(~((F.col("pickup_datetime") >= s) & (F.col("pickup_datetime") < e)))
 
 
