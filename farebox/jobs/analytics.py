@@ -27,31 +27,43 @@ def rejected_trips_quarantine_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def rejection_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw trips per extraction date and first broken rule."""
     rejected = audits.rejected_trips(common.raw(spark, data_dir), common.SPAN_START, common.SPAN_END)
     return audits.rejection_counts(rejected)
 
 
 def duplicate_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup day: raw rows, distinct trip keys, exact repeats and keys seen as both yellow and green."""
     return audits.duplicate_audit(common.raw(spark, data_dir))
 
 
 def correction_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose later extraction changed the tip or total, with old and new values."""
     return audits.correction_audit(common.raw(spark, data_dir))
 
 
 def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per pickup day and extraction-lag bucket, to size backfill windows."""
     return audits.late_arrival_report(common.raw(spark, data_dir), common.SPAN_START, common.SPAN_END)
 
 
+def extraction_run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction run: rows, trip keys new or seen before, corrections and rejections."""
+    return audits.extraction_run_summary(common.raw(spark, data_dir), common.SPAN_START, common.SPAN_END)
+
+
 def approx_fare_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily fare median, 90th and 99th percentile per taxi type."""
     return sketches.fare_quantiles(common.staged(spark, data_dir))
 
 
 def approx_distinct_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and an estimate of distinct trip keys per pickup day, without deduplicating."""
     return sketches.approx_distinct_trips(common.raw(spark, data_dir))
 
 
 def approx_heavy_zone_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone pairs holding a large share of all raw trips, with their counts."""
     return sketches.heavy_zone_pairs(common.raw(spark, data_dir))
 
 

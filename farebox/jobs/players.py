@@ -54,14 +54,17 @@ def refresh_player_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_latest_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent fetch of each player."""
     return ops.latest_profiles(_players(spark, data_dir))
 
 
 def player_name_counts_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players per display name, ignoring case, padding, Unicode form and refetches."""
     return ops.name_counts_normalised(_players(spark, data_dir))
 
 
 def player_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player counts per country and status from each player's latest profile."""
     latest = ops.latest_profiles(_players(spark, data_dir))
     return ops.activity_summary(latest, dt.datetime(2024, 6, 1))
 

@@ -120,18 +120,22 @@ def seed_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen checks the staged trips declare."""
     return run_checks(common.staged(spark, data_dir), suites.staging_checks())
 
 
 def trips_report_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine checks the daily trips report declares, with the reasonable-fare rule."""
     return run_checks(rpt.trips_report(common.staged(spark, data_dir)), suites.trips_report_checks())
 
 
 def borough_report_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three checks the borough report declares."""
     return run_checks(rpt.borough_report(common.staged(spark, data_dir)), suites.borough_report_checks())
 
 
 def rate_code_report_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three checks the rate code report declares."""
     return run_checks(rpt.rate_code_report(common.staged(spark, data_dir)), suites.rate_code_report_checks())
 
 
@@ -172,6 +176,7 @@ def key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_seed_job(spark, data_dir, loader, schema, checks, name) -> DataFrame:
+    """Load a lookup strictly, replace its table, check it and read it back."""
     root = storage.new_workspace(spark, f"seed-{name}")
     path = f"{root}/{name}"
     replace_table(loader(spark, data_dir), path)

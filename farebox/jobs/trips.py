@@ -72,6 +72,7 @@ def stage_trips_job(spark: SparkSession, data_dir: str,
 
 
 def _report_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one report over the span, replace its days in a report table, check it, read it back."""
     build, _, checks = REPORT_BUILDERS[name]
     wh = TripWarehouse(storage.new_workspace(spark, name))
     report = build(common.staged(spark, data_dir))
@@ -97,34 +98,42 @@ def rate_code_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, revenue, tips and mean fare by taxi type."""
     return rpt.monthly_revenue(common.staged(spark, data_dir))
 
 
 def hourly_zone_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour of day, with active days and mean duration."""
     return rpt.hourly_zone_demand(common.staged(spark, data_dir))
 
 
 def zone_pair_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination flows by taxi type: trips, revenue and mean distance."""
     return rpt.zone_pair_flows(common.staged(spark, data_dir))
 
 
 def top_zone_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest zone pairs of each month."""
     return rpt.top_zone_pairs(common.staged(spark, data_dir), k=20)
 
 
 def tip_rate_by_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of tipped trips and tip-to-fare ratio per payment method and taxi type."""
     return rpt.tip_rate_by_payment(common.staged(spark, data_dir))
 
 
 def fare_per_mile_by_borough_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per mile by pickup day and borough over trips of at least half a mile."""
     return rpt.fare_per_mile_by_borough(common.staged(spark, data_dir))
 
 
 def airport_trip_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share and revenue of trips touching an airport service zone, by taxi type."""
     return rpt.airport_trip_share(common.staged(spark, data_dir))
 
 
 def vendor_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips, revenue and data gaps per vendor."""
     return rpt.vendor_daily_summary(common.staged(spark, data_dir))
 
 
@@ -134,6 +143,7 @@ def top_payment_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_money_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily fare and tip sums and means over the raw trips."""
     return rpt.daily_money_totals(common.raw(spark, data_dir))
 
 

@@ -111,3 +111,33 @@ def late_arrival_report(raw: DataFrame, start: Moment, end: Moment) -> DataFrame
         .groupBy("trip_date", lag_bucket(F.col("lag_days")).alias("lag_bucket"))
         .agg(F.count(F.lit(1)).alias("row_count"), F.max("lag_days").cast("int").alias("max_lag_days"))
     )
+
+
+def extraction_run_summary(raw: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """Per extraction run: rows received, distinct trip keys, keys seen for
+    the first time, keys seen in an earlier run, keys whose tip or total
+    changed since the previous run, and rows staging would reject.
+
+    Rows are first collapsed per key and run (partial aggregation), so the
+    per-key window that finds each key's first run sees one row per run.
+    """
+    per_key_run = raw.groupBy(*DEDUP_KEY, "extracted_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(rejection_reason(start, end).isNotNull()).alias("rejected"),
+    )
+    first_run = F.min("extracted_at").over(Window.partitionBy(*DEDUP_KEY))
+    flagged = per_key_run.withColumn("is_new", F.col("extracted_at") == first_run)
+    runs = flagged.groupBy("extracted_at").agg(
+        F.sum("rows").cast("long").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.count_if("is_new").alias("new_keys"),
+        F.count_if(~F.col("is_new")).alias("repeat_keys"),
+        F.sum("rejected").cast("long").alias("rejected_rows"),
+    )
+    corrected = correction_audit(raw).groupBy(F.col("second_extracted_at").alias("extracted_at")).agg(
+        F.count(F.lit(1)).alias("corrected_keys")
+    )
+    return runs.join(corrected, "extracted_at", "left").select(
+        "extracted_at", "raw_rows", "distinct_keys", "new_keys", "repeat_keys",
+        F.coalesce("corrected_keys", F.lit(0)).cast("long").alias("corrected_keys"), "rejected_rows",
+    )

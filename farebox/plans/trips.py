@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.datetimes import Moment, days_covering, in_time_window, widen_to_days
+from farebox.functions.datetimes import Moment, as_datetime, days_covering, in_time_window, widen_to_days
 from farebox.operators import reports as rpt
 from farebox.operators.enrich import Lookups
 from farebox.operators.staging import stage_trips
@@ -21,6 +21,7 @@ from farebox.quality import suites
 from farebox.quality.checks import run_checks, with_table_name
 from farebox.schema import (
     BOROUGH_REPORT_SCHEMA,
+    CHECK_RESULT_SCHEMA,
     RATE_CODE_REPORT_SCHEMA,
     RAW_SCHEMA,
     STAGED_SCHEMA,
@@ -134,9 +135,7 @@ class RefreshResult:
         for df in self.checks:
             out = df if out is None else out.unionByName(df)
         if out is None:
-            from farebox.schema import CHECK_RESULT_SCHEMA
-
-            return with_table_name(spark.createDataFrame([], CHECK_RESULT_SCHEMA), "none").limit(0)
+            return with_table_name(spark.createDataFrame([], CHECK_RESULT_SCHEMA), "none")
         return out
 
 
@@ -189,11 +188,8 @@ def rebuild_all(
 
 def month_windows(start: Moment, end: Moment) -> list[tuple[dt.datetime, dt.datetime]]:
     """Consecutive month windows covering ``[start, end)``, clipped to it."""
-    days = days_covering(start, end)
-    if not days:
+    if not days_covering(start, end):
         return []
-    from farebox.functions.datetimes import as_datetime
-
     s, e = as_datetime(start), as_datetime(end)
     out, cur = [], s
     while cur < e:

@@ -194,6 +194,8 @@ def replace_time_window(
     New rows outside the window or with a NULL time are rejected.
     ``stop_after_days`` stops the run after writing that many days, leaving
     the table as an interrupted run would (used to exercise recovery).
+    ``new_rows`` must not read the target table itself; materialise such a
+    result first (as the streaming upsert does).
     """
     spark = new_rows.sparkSession
     s, e = as_datetime(start), as_datetime(end)
