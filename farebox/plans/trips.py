@@ -63,7 +63,7 @@ class TripWarehouse:
 
     def report(self, name: str) -> DayPartitionedTable:
         schema = REPORT_BUILDERS[name][1]
-        return DayPartitionedTable(self._p(name), schema, "trip_date", None)
+        return DayPartitionedTable(self._p(name), schema, "trip_date", None, small_days=True)
 
     def seed_path(self, name: str) -> str:
         return self._p(name)

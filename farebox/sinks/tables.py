@@ -48,12 +48,18 @@ class DayPartitionedTable:
     ``schema`` lists the data columns in output order.  The day column is
     ``partition_column``; when it is not one of the data columns it is derived
     from ``time_column`` and dropped when the table is read back.
+
+    ``small_days`` marks tables whose rows per day are bounded by a fixed
+    number of group keys (the reports); their days are spread over write tasks
+    by hash.  Other tables (staged trips, whose days grow with the data) are
+    written through a rebalance that splits large days.
     """
 
     path: str
     schema: T.StructType
     partition_column: str
     time_column: str | None = None
+    small_days: bool = False
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -86,13 +92,19 @@ def read_day_table(spark: SparkSession, table: DayPartitionedTable) -> DataFrame
     return stored.select(*table.schema.fieldNames())
 
 
-def _day_layout(df: DataFrame, day_column: str) -> DataFrame:
-    """Group rows by day before a partitioned write.
+def _day_layout(df: DataFrame, day_column: str, small_days: bool = False) -> DataFrame:
+    """Group rows by day before a partitioned write, so each day is written as
+    a few files rather than one per task.
 
-    The rebalance hint lets adaptive execution split a large day over several
-    tasks and merge small days, so every day is written as a few files of a
-    sensible size with no sampling pass and no day forced into one task.
+    Large tables use the rebalance hint: adaptive execution splits a large day
+    over several tasks and merges small ones, with no sampling pass and no day
+    forced into one task.  Tables with small, bounded days are hashed by day
+    over the shuffle partitions, which writes their many small days in
+    parallel instead of merging them into one task.
     """
+    if small_days:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(max(n, 1), day_column)
     return df.hint("rebalance", day_column)
 
 
@@ -107,7 +119,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
 def full_refresh(df: DataFrame, table: DayPartitionedTable) -> None:
     """Rebuild a day-partitioned table from scratch, days outside the new
     range included."""
-    laid_out = _day_layout(table.with_day(df), table.partition_column)
+    laid_out = _day_layout(table.with_day(df), table.partition_column, table.small_days)
     laid_out.write.mode("overwrite").partitionBy(table.partition_column).parquet(table.path)
 
 
@@ -160,7 +172,7 @@ def _publish(
     seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
     observed = rows.observe(seen, F.collect_set(F.col(part)).alias("days"))
     (
-        _day_layout(observed, part)
+        _day_layout(observed, part, table.small_days)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
