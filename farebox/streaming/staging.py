@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,19 +52,29 @@ class StagingUpsert:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         candidates = keep_latest(valid_trips(in_window(batch, "pickup_datetime", self.start, self.end)))
-        # Days touched by the batch; bounded by the days of the window.
-        days = sorted(
-            r[0] for r in candidates.select(F.to_date("pickup_datetime").alias("d")).distinct().collect()
-        )
-        if not days:
-            return
         winners = winners_table(self.wh)
-        stored = read_day_table(spark, winners).where(F.to_date("pickup_datetime").isin(days))
-        merged = keep_latest(stored.unionByName(candidates.select(*RAW_COLUMNS)))
+        # Stored winners of the days the batch touches.  The day list is
+        # bounded by the window's day count, so it is broadcast, and the
+        # semi-join on the partition column prunes the other days' files.
+        touched = candidates.select(F.to_date("pickup_datetime").alias(winners.partition_column)).distinct()
+        stored = storage.read_parquet_or_empty(spark, winners.path, winners.stored_schema).join(
+            F.broadcast(touched), winners.partition_column, "left_semi"
+        )
+        merged = keep_latest(stored.select(*RAW_COLUMNS).unionByName(candidates.select(*RAW_COLUMNS)))
         # Materialise the merge before the winners table is overwritten, since
-        # the merge reads the very days it replaces.
+        # the merge reads the very days it replaces; the days are gathered
+        # while writing.
         scratch = f"{winners.pending_root()}/epoch-{epoch_id}"
-        winners.with_day(merged).write.mode("overwrite").partitionBy(winners.partition_column).parquet(scratch)
+        seen = Observation(f"batch_days_{epoch_id}")
+        (
+            winners.with_day(merged)
+            .observe(seen, F.collect_set(F.col(winners.partition_column)).alias("days"))
+            .write.mode("overwrite").partitionBy(winners.partition_column).parquet(scratch)
+        )
+        days = sorted(seen.get.get("days") or [])
+        if not days:
+            storage.delete(spark, scratch)
+            return
         fresh = spark.read.schema(winners.stored_schema).parquet(scratch).select(*RAW_COLUMNS)
         replace_days(fresh, winners, days)
         replace_days(staged_columns(enrich(fresh, self.lookups)), self.wh.staged, days)
