@@ -181,14 +181,15 @@ def _publish(
     present = sorted(seen.get.get("days") or [])
     if stop_after_days is not None:
         raise WindowReplaceInterrupted(f"stopped after writing {len(present)} days")
+    # One listing of the table's day folders, then delete the window's days
+    # that received no rows.
+    existing = set(storage.list_children(spark, table.path))
     removed = []
     for day in window_days:
-        if day in present:
+        if day in present or f"{part}={day}" not in existing:
             continue
-        folder = storage.partition_dir(table.path, part, day)
-        if storage.exists(spark, folder):
-            storage.delete(spark, folder)
-            removed.append(day)
+        storage.delete(spark, storage.partition_dir(table.path, part, day))
+        removed.append(day)
     return WindowReplacement(written_days=present, removed_days=removed, resumed=False)
 
 

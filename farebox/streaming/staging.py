@@ -16,6 +16,7 @@ nothing; the stream's checkpoint records which files were already taken.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,7 +66,7 @@ class StagingUpsert:
         # the merge reads the very days it replaces; the days are gathered
         # while writing.
         scratch = f"{winners.pending_root()}/epoch-{epoch_id}"
-        seen = Observation(f"batch_days_{epoch_id}")
+        seen = Observation(f"batch_days_{epoch_id}_{uuid.uuid4().hex[:8]}")
         (
             winners.with_day(merged)
             .observe(seen, F.collect_set(F.col(winners.partition_column)).alias("days"))
