@@ -1,4 +1,5 @@
-"""Window replacement, backfill, full refresh and resume jobs at sf0.01.
+"""Window replacement, backfill, full refresh and resume jobs at sf0.01 and
+on the odd tables.
 
 Each stored result is compared with the same rows stated declaratively
 (staging or a report computed in memory, with no sink involved).
@@ -7,16 +8,24 @@ Each stored result is compared with the same rows stated declaratively
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyspark.sql.functions as F
+import pytest
 
 from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common, windows
 from farebox.operators import reports as rpt
 from farebox.operators.staging import stage_trips
+from tests.conftest import data_root
 from tests.frames import assert_same_rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(data_root(), request.param)
+
+
 def _before(raw, when):
     return raw.where(F.col("extracted_at") < ts_literal(when))
 
