@@ -1,12 +1,26 @@
-"""Sketch and zone-graph jobs against exact or brute-force results at sf0.01."""
+"""Sketch and zone-graph jobs against exact or brute-force results at sf0.01
+and on the odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from farebox.jobs import analytics
 from farebox.jobs.reference_sql import reference_sql
+from tests.conftest import data_root, duck_for
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(data_root(), request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duck_for(sf001)
 
 
 def test_approx_distinct_trips_within_five_percent(spark, sf001, duck):
