@@ -41,8 +41,3 @@ def exact_mean(c: Column | str) -> Column:
     h = hundredths(c)
     return rounded_mean_hundredths(F.sum(h), F.count(h)) / F.lit(100.0)
 
-
-def plain_mean(c: Column | str, scale: int = 2) -> Column:
-    """Aggregate: floating mean rounded to ``scale`` decimals, for inputs with
-    more decimals than hundredths can hold."""
-    return F.round(F.avg(_col(c)), scale)

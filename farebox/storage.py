@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 
 def _jvm_path(spark: SparkSession, path: str):
+    # Spark has no Python API for listing or deleting folders, so the Hadoop
+    # FileSystem of the session's JVM is used; it serves every URI scheme the
+    # cluster can read (file, hdfs, s3a, abfs, gs).
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,13 +56,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table that was written to completion."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS") or (
-        exists(spark, path) and bool(list_children(spark, path))
-    )
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible entries of a folder (none if it is absent)."""
     fs, p = _jvm_path(spark, path)
