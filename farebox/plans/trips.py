@@ -19,6 +19,7 @@ from farebox.operators.enrich import Lookups
 from farebox.operators.staging import stage_trips
 from farebox.quality import suites
 from farebox.quality.checks import run_checks, with_table_name
+from farebox.quality.incremental import check_incrementally
 from farebox.schema import (
     BOROUGH_REPORT_SCHEMA,
     CHECK_RESULT_SCHEMA,
@@ -91,7 +92,8 @@ def stage_window(
     spark = raw.sparkSession
     fresh = stage_trips(raw, lookups, start, end)
     done = replace_time_window(fresh, wh.staged, start, end, stop_after_days=stop_after_days)
-    checks = staging_check_results(read_day_table(spark, wh.staged))
+    checks = check_incrementally(spark, wh.staged, suites.staging_checks(),
+                                 done.written_days + done.removed_days)
     return done, checks
 
 
@@ -115,7 +117,7 @@ def report_window(
     first, last_excl = widen_to_days(start, end)
     fresh = build(staged_days(spark, wh, first, last_excl))
     done = replace_date_window(fresh, wh.report(name), first, last_excl)
-    results = run_checks(read_day_table(spark, wh.report(name)), checks())
+    results = check_incrementally(spark, wh.report(name), checks(), done.written_days + done.removed_days)
     return done, results
 
 
@@ -178,11 +180,11 @@ def rebuild_all(
     result = RefreshResult()
     full_refresh(stage_trips(raw, lookups, earliest, end), wh.staged)
     staged = read_day_table(spark, wh.staged)
-    result.checks.append(with_table_name(staging_check_results(staged), "staged"))
+    # Every day was rewritten, so every day is counted again.
+    result.checks.append(with_table_name(check_incrementally(spark, wh.staged, suites.staging_checks()), "staged"))
     for name, (build, _, checks) in REPORT_BUILDERS.items():
         full_refresh(build(staged), wh.report(name))
-        table = read_day_table(spark, wh.report(name))
-        result.checks.append(with_table_name(run_checks(table, checks()), name))
+        result.checks.append(with_table_name(check_incrementally(spark, wh.report(name), checks()), name))
     return result
 
 

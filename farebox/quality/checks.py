@@ -29,8 +29,13 @@ class Check:
     """One declared check.
 
     ``kind`` is not_null, unique, positive, non_negative, accepted_values or
-    custom.  A custom check supplies ``violations``, an aggregate expression
-    giving the number of violations (0 means passed).
+    custom.  A custom check supplies either ``violations``, an aggregate
+    expression giving the number of violations (0 means passed), or an
+    additive pair: ``partial``, an aggregate whose values over parts of a
+    table add up, and ``finish``, which turns the total into violations.
+
+    Additive checks can be kept current per day of a day-partitioned table
+    without rescanning the whole table (see ``quality.incremental``).
     """
 
     kind: str
@@ -38,28 +43,47 @@ class Check:
     values: tuple = ()
     name: str | None = None
     violations: Callable[[], Column] | None = field(default=None, compare=False)
+    partial: Callable[[], Column] | None = field(default=None, compare=False)
+    finish: Callable[[Column], Column] | None = field(default=None, compare=False)
 
     @property
     def check_name(self) -> str:
         return self.name or self.kind
 
-    def violation_count(self) -> Column:
+    @property
+    def additive(self) -> bool:
+        if self.kind == "unique":
+            return False
+        return self.kind != "custom" or self.partial is not None
+
+    def partial_count(self) -> Column:
+        """Aggregate over part of a table; parts add up to the whole."""
         c = F.col(self.column) if self.column else None
         if self.kind == "not_null":
             return F.count_if(c.isNull())
-        if self.kind == "unique":
-            return F.count(c) - F.count_distinct(c)
         if self.kind == "positive":
             return F.count_if(c <= 0)
         if self.kind == "non_negative":
             return F.count_if(c < 0)
         if self.kind == "accepted_values":
             return F.count_if(~c.isin(list(self.values)))
-        if self.kind == "custom":
+        if self.kind == "custom" and self.partial is not None:
+            return self.partial()
+        raise ValueError(f"check {self.check_name!r} is not additive")
+
+    def from_total(self, total: Column) -> Column:
+        """Violations from the summed partial counts."""
+        return self.finish(total) if self.finish is not None else total
+
+    def violation_count(self) -> Column:
+        if self.kind == "unique":
+            c = F.col(self.column)
+            return F.count(c) - F.count_distinct(c)
+        if self.kind == "custom" and self.partial is None:
             if self.violations is None:
                 raise ValueError(f"custom check {self.name!r} needs a violations expression")
             return self.violations()
-        raise ValueError(f"unknown check kind {self.kind!r}")
+        return self.from_total(self.partial_count())
 
 
 def not_null(column: str) -> Check:
@@ -86,9 +110,19 @@ def custom(name: str, violations: Callable[[], Column]) -> Check:
     return Check("custom", None, (), name, violations)
 
 
+def custom_count(name: str, condition: Callable[[], Column]) -> Check:
+    """Custom check whose violations are the rows meeting ``condition``."""
+    return Check("custom", None, (), name, partial=lambda: F.count_if(condition()))
+
+
 def row_count_above(name: str, minimum: int) -> Check:
-    """Custom check: the table must have more than ``minimum`` rows."""
-    return custom(name, lambda: F.when(F.count(F.lit(1)) > minimum, 0).otherwise(1))
+    """Custom check: the table must have more than ``minimum`` rows
+    (violations is 1 when it has not, else 0)."""
+    return Check(
+        "custom", None, (), name,
+        partial=lambda: F.count(F.lit(1)),
+        finish=lambda total: F.when(F.coalesce(total, F.lit(0)) > minimum, 0).otherwise(1),
+    )
 
 
 def run_checks(df: DataFrame, checks: list[Check], *, name_prefix: str = "") -> DataFrame:
@@ -102,17 +136,24 @@ def run_checks(df: DataFrame, checks: list[Check], *, name_prefix: str = "") ->
     counts = df.agg(
         *[check.violation_count().cast("long").alias(f"v{i}") for i, check in enumerate(checks)]
     )
+    return result_rows(counts, checks, [F.col(f"v{i}") for i in range(len(checks))], name_prefix)
+
+
+def result_rows(one_row: DataFrame, checks: list[Check], violations: list[Column],
+                name_prefix: str = "") -> DataFrame:
+    """Unpivot a one-row frame into ``check_name, column_name, violations,
+    passed``, one row per check in declaration order."""
     rows = F.array(
         *[
             F.struct(
                 F.lit(f"{name_prefix}{check.check_name}").alias("check_name"),
                 F.lit(check.column).cast("string").alias("column_name"),
-                F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("long").alias("violations"),
+                F.coalesce(v, F.lit(0)).cast("long").alias("violations"),
             )
-            for i, check in enumerate(checks)
+            for check, v in zip(checks, violations)
         ]
     )
-    return counts.select(F.inline(rows)).select(
+    return one_row.select(F.inline(rows)).select(
         "check_name", "column_name", "violations", (F.col("violations") == 0).alias("passed")
     )
 

@@ -8,7 +8,7 @@ from farebox.operators.reports import FARE_RULE_EXEMPT_PAYMENTS
 from farebox.quality.checks import (
     Check,
     accepted_values,
-    custom,
+    custom_count,
     non_negative,
     not_null,
     positive,
@@ -55,16 +55,14 @@ def staging_checks() -> list[Check]:
         non_negative("trip_duration_minutes"),
         accepted_values("taxi_type", ACCEPTED_TAXI_TYPES),
         row_count_above("row_count_greater_than_zero", 0),
-        custom(
-            "dropoff_after_pickup",
-            lambda: F.count_if(F.col("dropoff_datetime") < F.col("pickup_datetime")),
-        ),
+        custom_count("dropoff_after_pickup", lambda: F.col("dropoff_datetime") < F.col("pickup_datetime")),
     ]
 
 
 def trips_report_checks() -> list[Check]:
-    def unreasonable_fares():
-        return F.count_if(
+    def unreasonable_fare():
+        # Three-valued logic: a NULL payment name never violates.
+        return (
             (F.col("trip_count") > 10)
             & ~F.col("payment_type_name").isin(FARE_RULE_EXEMPT_PAYMENTS)
             & ((F.col("avg_fare") > 500) | (F.col("avg_fare") < 0))
@@ -79,7 +77,7 @@ def trips_report_checks() -> list[Check]:
         non_negative("total_tip"),
         non_negative("total_tolls"),
         non_negative("total_revenue"),
-        custom("avg_fare_reasonable", unreasonable_fares),
+        custom_count("avg_fare_reasonable", unreasonable_fare),
     ]
 
 

@@ -93,3 +93,37 @@ def test_interrupted_window_is_partial_then_repaired(spark, sf001):
     assert_same_rows(read_day_table(spark, wh.staged), expected)
     replace_time_window(fresh, wh.staged, start, end)
     assert_same_rows(read_day_table(spark, wh.staged), expected)
+
+
+def test_incremental_checks_equal_a_full_scan(spark, sf001):
+    from farebox.quality.checks import run_checks
+    from farebox.quality.incremental import check_incrementally
+    from farebox.quality.suites import staging_checks, trips_report_checks
+    from farebox.sinks.tables import full_refresh, replace_date_window
+
+    raw, lk = common.raw(spark, sf001), common.lookups(spark, sf001)
+    wh = TripWarehouse(tempfile.mkdtemp(prefix="farebox-incr-"))
+
+    def same(table, checks, touched=None):
+        got = check_incrementally(spark, table, checks, touched).toPandas()
+        assert_same_rows(run_checks(read_day_table(spark, table), checks), got)
+
+    early = raw.where(F.col("extracted_at") < ts_literal(dt.datetime(2024, 2, 1)))
+    done = replace_time_window(stage_trips(early, lk, common.SPAN_START, common.SPAN_END),
+                               wh.staged, common.SPAN_START, common.SPAN_END)
+    same(wh.staged, staging_checks(), done.written_days)
+    a, b = dt.datetime(2024, 1, 20, 6), dt.datetime(2024, 2, 10)
+    done = replace_time_window(stage_trips(raw, lk, a, b), wh.staged, a, b)
+    same(wh.staged, staging_checks(), done.written_days + done.removed_days)
+    # A window whose new rows leave two whole days empty.
+    c, d = dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 7)
+    done = replace_time_window(stage_trips(raw.where(F.lit(False)), lk, c, d), wh.staged, c, d)
+    assert len(done.removed_days) == 2
+    same(wh.staged, staging_checks(), done.removed_days)
+    # A narrower rebuild drops days the counts still hold.
+    full_refresh(stage_trips(raw, lk, dt.datetime(2024, 5, 1), common.SPAN_END), wh.staged)
+    same(wh.staged, staging_checks())
+    report = wh.report("trips_report")
+    done = replace_date_window(rpt.trips_report(read_day_table(spark, wh.staged)), report,
+                               common.SPAN_START, common.SPAN_END)
+    same(report, trips_report_checks(), done.written_days + done.removed_days)
