@@ -1,14 +1,24 @@
-"""Held-out accuracy of the trip models at sf0.01 (train before June, score June)."""
+"""Held-out accuracy of the trip models at sf0.01 and on the odd tables
+(train before June, score June)."""
 
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 import pyspark.sql.functions as F
 
 from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common, models
 from farebox.schema import DEDUP_KEY
+from tests.conftest import data_root
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(data_root(), request.param)
 
 
 def _june_and_train(spark, sf001):
