@@ -20,14 +20,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.datetimes import Moment
+from farebox.functions.datetimes import Moment, ts_literal
 from farebox.operators.enrich import Lookups
 from farebox.plans.ingest import DEFAULT_TAXI_TYPES, ingest_trips
 from farebox.plans.trips import RefreshResult, TripWarehouse, has_failures, read_raw, refresh_downstream
 from farebox.quality import suites
 from farebox.quality.checks import run_checks, with_table_name
 from farebox.schema import PAYMENT_SCHEMA, RATE_CODE_SCHEMA, ZONE_SCHEMA
-from farebox.sinks.tables import replace_table
+from farebox.sinks.tables import append_table, replace_table
 from farebox.sources.monthly import scan_monthly_files
 from farebox.sources.seeds import load_seed
 
@@ -78,9 +78,18 @@ def refresh_from_files(
     stop_on_check_failure: bool = True,
 ) -> RefreshResult:
     """Run the whole window refresh; returns every check result and where it
-    stopped.  When no source file is read the raw table is left alone and the
-    run stops before staging."""
+    stopped, and appends the results with the run time to the warehouse's
+    check_results table.  When no source file is read the raw table is left
+    alone and the run stops before staging."""
     wh = TripWarehouse(warehouse_root)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    result = _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure)
+    log = result.check_table(spark).select(ts_literal(run_time).alias("run_at"), "*")
+    append_table(log, wh.check_results_path)
+    return result
+
+
+def _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure):
     result = RefreshResult()
     lookups, seed_checks = load_checked_seeds(spark, seeds, wh)
     result.checks.append(seed_checks)

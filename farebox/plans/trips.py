@@ -69,6 +69,11 @@ class TripWarehouse:
     def seed_path(self, name: str) -> str:
         return self._p(name)
 
+    @property
+    def check_results_path(self) -> str:
+        """Every check result of every run, appended with the run time."""
+        return self._p("check_results")
+
 
 def read_raw(spark: SparkSession, wh: TripWarehouse) -> DataFrame:
     return read_parquet_or_empty(spark, wh.raw_path, RAW_SCHEMA)

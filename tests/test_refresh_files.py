@@ -46,6 +46,9 @@ def test_refresh_from_files_matches_staging_of_the_files(spark, sf0001):
     assert result.stopped_after is None
     checks = result.check_table(spark).toPandas()
     assert len(checks) == 12 + 15 + 9 + 3 + 3
+    logged = spark.read.parquet(f"{root}/warehouse/check_results")
+    assert logged.count() == len(checks)
+    assert {r[0] for r in logged.select("run_at").distinct().collect()} == {run_time}
 
     raw = raw_trips(spark, scan_monthly_files(spark, sources, ["yellow", "green"], start, end), run_time)
     staged = stage_trips(raw, common.lookups(spark, sf0001), start, end)
