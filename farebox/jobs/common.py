@@ -23,6 +23,7 @@ SPAN_END = dt.datetime(2024, 7, 1)
 
 
 def lookups(spark: SparkSession, data_dir: str) -> Lookups:
+    """The three code lookups of a data folder, loaded strictly."""
     return Lookups(
         payments=load_payment_types(spark, data_dir),
         rate_codes=load_rate_codes(spark, data_dir),
@@ -31,6 +32,7 @@ def lookups(spark: SparkSession, data_dir: str) -> Lookups:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trip extracts of a data folder with canonical types."""
     return read_trip_extracts(spark, data_dir)
 
 

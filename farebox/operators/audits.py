@@ -96,6 +96,7 @@ def correction_audit(raw: DataFrame) -> DataFrame:
 
 
 def lag_bucket(lag_days: Column) -> Column:
+    """Label of the extraction-lag bucket; negative lags fall in the first."""
     out = None
     for label, upper in LAG_BUCKETS:
         out = F.when(lag_days <= upper, F.lit(label)) if out is None else out.when(lag_days <= upper, F.lit(label))

@@ -22,6 +22,7 @@ FARE_RULE_EXEMPT_PAYMENTS = ["dispute", "unknown", "voided_trip"]
 
 
 def trip_date() -> Column:
+    """The reporting day: the date of the pickup time."""
     return F.to_date(F.col("pickup_datetime")).alias("trip_date")
 
 

@@ -76,10 +76,12 @@ class TripWarehouse:
 
 
 def read_raw(spark: SparkSession, wh: TripWarehouse) -> DataFrame:
+    """The warehouse's raw trips (empty if none were ingested)."""
     return read_parquet_or_empty(spark, wh.raw_path, RAW_SCHEMA)
 
 
 def staging_check_results(staged: DataFrame) -> DataFrame:
+    """The staged trips' declared checks over the whole table."""
     return run_checks(staged, suites.staging_checks())
 
 
@@ -127,6 +129,7 @@ def report_window(
 
 
 def has_failures(results: DataFrame) -> bool:
+    """Whether any check result did not pass (reads at most one row)."""
     return results.where(~F.col("passed")).limit(1).count() > 0
 
 

@@ -87,26 +87,32 @@ class Check:
 
 
 def not_null(column: str) -> Check:
+    """Fails on every NULL."""
     return Check("not_null", column)
 
 
 def unique(column: str) -> Check:
+    """Fails on repeated non-NULL values (NULLs ignored)."""
     return Check("unique", column)
 
 
 def positive(column: str) -> Check:
+    """Fails on values <= 0; NULL passes."""
     return Check("positive", column)
 
 
 def non_negative(column: str) -> Check:
+    """Fails on values < 0; NULL passes."""
     return Check("non_negative", column)
 
 
 def accepted_values(column: str, values) -> Check:
+    """Fails on non-NULL values outside ``values`` (exact match)."""
     return Check("accepted_values", column, tuple(values))
 
 
 def custom(name: str, violations: Callable[[], Column]) -> Check:
+    """Custom check from an aggregate giving the number of violations."""
     return Check("custom", None, (), name, violations)
 
 
@@ -159,8 +165,10 @@ def result_rows(one_row: DataFrame, checks: list[Check], violations: list[Column
 
 
 def with_table_name(results: DataFrame, table: str) -> DataFrame:
+    """Prefix check results with the table they cover."""
     return results.select(F.lit(table).alias("table_name"), "*")
 
 
 def failed(results: DataFrame) -> DataFrame:
+    """Only the checks that did not pass."""
     return results.where(~F.col("passed"))

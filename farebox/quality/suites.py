@@ -21,14 +21,17 @@ ACCEPTED_TAXI_TYPES = ["yellow", "green"]
 
 
 def payment_type_checks() -> list[Check]:
+    """Declared checks of the payment code lookup (3)."""
     return [not_null("payment_type_id"), unique("payment_type_id"), not_null("payment_type_name")]
 
 
 def rate_code_checks() -> list[Check]:
+    """Declared checks of the rate code lookup (3)."""
     return [not_null("rate_code_id"), unique("rate_code_id"), not_null("rate_code_name")]
 
 
 def taxi_zone_checks() -> list[Check]:
+    """Declared checks of the taxi zone lookup (6)."""
     return [
         not_null("location_id"),
         not_null("borough"),
@@ -40,6 +43,7 @@ def taxi_zone_checks() -> list[Check]:
 
 
 def staging_checks() -> list[Check]:
+    """Declared checks of the staged trips (15)."""
     return [
         not_null("pickup_datetime"),
         not_null("dropoff_datetime"),
@@ -60,6 +64,7 @@ def staging_checks() -> list[Check]:
 
 
 def trips_report_checks() -> list[Check]:
+    """Declared checks of the daily trips report (9)."""
     def unreasonable_fare():
         # Three-valued logic: a NULL payment name never violates.
         return (
@@ -82,14 +87,17 @@ def trips_report_checks() -> list[Check]:
 
 
 def borough_report_checks() -> list[Check]:
+    """Declared checks of the borough report (3)."""
     return [not_null("trip_date"), positive("trip_count"), non_negative("total_revenue")]
 
 
 def rate_code_report_checks() -> list[Check]:
+    """Declared checks of the rate code report (3)."""
     return [not_null("trip_date"), positive("trip_count"), non_negative("total_revenue")]
 
 
 def player_stats_checks() -> list[Check]:
+    """Declared checks of player stats (5)."""
     # Despite its name the declared check needs more than one row.
     return [
         not_null("name"),

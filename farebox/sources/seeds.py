@@ -60,12 +60,15 @@ def load_seed(
 
 
 def load_payment_types(spark: SparkSession, data_dir: str, name: str = "payment_types") -> DataFrame:
+    """The payment code lookup of a data folder."""
     return load_seed(spark, table_path(data_dir, name), PAYMENT_SCHEMA, "parquet")
 
 
 def load_rate_codes(spark: SparkSession, data_dir: str, name: str = "rate_codes") -> DataFrame:
+    """The rate code lookup of a data folder."""
     return load_seed(spark, table_path(data_dir, name), RATE_CODE_SCHEMA, "parquet")
 
 
 def load_taxi_zones(spark: SparkSession, data_dir: str, name: str = "taxi_zones") -> DataFrame:
+    """The taxi zone lookup of a data folder."""
     return load_seed(spark, table_path(data_dir, name), ZONE_SCHEMA, "parquet")
