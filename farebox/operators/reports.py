@@ -213,13 +213,16 @@ def vendor_daily_summary(staged: DataFrame) -> DataFrame:
 
 def top_payment_types(report: DataFrame, k: int = 10) -> DataFrame:
     """Payment names ranked by total trips in a trips report (ties by name,
-    NULL last); at most ``k`` rows."""
+    NULL last); at most ``k`` rows.
+
+    ``orderBy().limit(k)`` runs as a top-k per partition merged into one, so
+    only ``k`` rows per task travel; the rank is numbered over those rows.
+    """
     totals = report.groupBy("payment_type_name").agg(F.sum("trip_count").alias("trip_count"))
-    w = Window.orderBy(F.col("trip_count").desc(), F.col("payment_type_name").asc_nulls_last())
-    return (
-        totals.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("payment_type_name", "trip_count", F.col("rank").cast("int").alias("rank"))
+    order = [F.col("trip_count").desc(), F.col("payment_type_name").asc_nulls_last()]
+    top = totals.orderBy(*order).limit(k)
+    return top.select(
+        "payment_type_name", "trip_count", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
     )
 
 
