@@ -140,6 +140,19 @@ class WindowReplacement:
     resumed: bool
 
 
+def observed_days(seen: Observation, rows: DataFrame, column: str) -> list[dt.date]:
+    """Days a write observed (``collect_set`` named ``days``).
+
+    A write with no rows may deliver no metrics at all; the days are then
+    taken from the rows themselves, which is bounded by the window's days and
+    cheap because there are none or few.
+    """
+    try:
+        return sorted(seen.get.get("days") or [])
+    except Exception:
+        return sorted(r[0] for r in rows.select(column).distinct().collect())
+
+
 def _window_id(start: dt.datetime, end: dt.datetime) -> str:
     return f"{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}"
 
@@ -178,7 +191,7 @@ def _publish(
         .partitionBy(part)
         .parquet(table.path)
     )
-    present = sorted(seen.get.get("days") or [])
+    present = observed_days(seen, rows, part)
     if stop_after_days is not None:
         raise WindowReplaceInterrupted(f"stopped after writing {len(present)} days")
     # One listing of the table's day folders, then delete the window's days

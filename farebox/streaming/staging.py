@@ -32,7 +32,7 @@ from farebox.operators.reports import trips_report
 from farebox.operators.staging import staged_columns
 from farebox.plans.trips import TripWarehouse
 from farebox.schema import RAW_COLUMNS, RAW_SCHEMA
-from farebox.sinks.tables import DayPartitionedTable, read_day_table, replace_days
+from farebox.sinks.tables import DayPartitionedTable, observed_days, read_day_table, replace_days
 
 
 def winners_table(wh: TripWarehouse) -> DayPartitionedTable:
@@ -72,7 +72,7 @@ class StagingUpsert:
             .observe(seen, F.collect_set(F.col(winners.partition_column)).alias("days"))
             .write.mode("overwrite").partitionBy(winners.partition_column).parquet(scratch)
         )
-        days = sorted(seen.get.get("days") or [])
+        days = observed_days(seen, winners.with_day(merged), winners.partition_column)
         if not days:
             storage.delete(spark, scratch)
             return

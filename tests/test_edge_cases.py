@@ -309,3 +309,27 @@ def test_zone_seed_csv_keeps_literal_na_and_fails_fast(spark):
     with pytest.raises(Exception):
         load_seed(spark, path, PAYMENT_SCHEMA).collect()
     assert SeedLoadError
+
+
+def test_empty_replacement_removes_the_window_days(spark, lookups):
+    from farebox.plans.trips import TripWarehouse
+    from farebox.sinks.tables import read_day_table, replace_date_window, replace_time_window
+
+    wh = TripWarehouse(tempfile.mkdtemp(prefix="farebox-empty-"))
+    rows = [trip(pickup_datetime=PICKUP + dt.timedelta(days=i), dropoff_datetime=PICKUP + dt.timedelta(days=i, minutes=5))
+            for i in range(4)]
+    staged = staged_of(spark, lookups, rows)
+    replace_time_window(staged, wh.staged, START, END)
+    empty = spark.createDataFrame([], staged.schema)
+    done = replace_time_window(empty, wh.staged, PICKUP + dt.timedelta(days=1), PICKUP + dt.timedelta(days=3))
+    # Jan 13 keeps its 09:00 row (outside the window) and is rewritten;
+    # Jan 11 and 12 have no rows left and are removed.
+    assert done.written_days == [dt.date(2024, 1, 13)]
+    assert done.removed_days == [dt.date(2024, 1, 11), dt.date(2024, 1, 12)]
+    assert read_day_table(spark, wh.staged).count() == 2
+    report = wh.report("trips_report")
+    replace_date_window(trips_report(staged), report, START, END)
+    done = replace_date_window(spark.createDataFrame([], trips_report(staged).schema), report,
+                               dt.date(2024, 1, 10), dt.date(2024, 1, 12))
+    assert done.removed_days == [dt.date(2024, 1, 10), dt.date(2024, 1, 11)]
+    assert read_day_table(spark, report).count() == 2
