@@ -93,3 +93,12 @@ def test_zone_demand_clusters_cover_every_pickup_zone(spark, sf001):
     assert got["cluster_id"].between(0, 5).all()
     assert got["peak_hour"].between(0, 23).all()
     assert got["trip_count"].sum() == staged.where(F.col("pu_location_id").isNotNull()).count()
+
+
+def test_models_score_after_observed_writes_in_the_same_session(spark, sf0001):
+    from farebox.jobs import trips
+
+    # A window write registers observed metrics on the session first.
+    trips.trips_report_job(spark, sf0001).count()
+    assert models.tip_model_job(spark, sf0001).count() > 0
+    assert models.fare_model_job(spark, sf0001).count() > 0
