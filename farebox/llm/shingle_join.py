@@ -9,6 +9,7 @@ Relations between sets save most comparisons:
 
 * Each set is first compared with the one that leads most of its lists.  Lists whose sets
   are all connected by that are skipped as blocks.
+* Pairs are only compared as a whole if their smallest hashes agree often enough.
 * In the other lists every set is compared with the smallest set of each group there.
   From these overlaps follows the most that a set can share with any member of the
   group, and only members that could still reach the limit are compared.
@@ -33,7 +34,9 @@ from farebox.llm.tables import read, text_or_empty
 
 WORDS = 5
 SAMPLE = 32
-COMMON = 64
+COMMON = 8
+#: Of the smallest hashes in either of two sets, linked sets share more than this; the chance of fewer is 4e-11.
+UNLIKE = 6
 #: Linked sets share at least this part of their union, in hundredths.
 PERCENT = 75
 #: Rows up to which the fingerprints of sets to compare are broadcast; beyond, they are shuffled.
@@ -93,6 +96,17 @@ def _enough(shared, total):
     return shared * (100 + PERCENT) >= total * PERCENT
 
 
+def _maybe_linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` whose smallest hashes leave it open that they are linked."""
+    left = sets.select(F.col("set").alias("a"), F.col("sample").alias("of_a"))
+    right = sets.select(F.col("set").alias("b"), F.col("sample").alias("of_b"))
+    either = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SAMPLE)
+    both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), either))
+    # Samples with fewer hashes between them are the whole sets.
+    alike = (both > UNLIKE) | ((F.size(either) < SAMPLE) & (both * 100 >= F.size(either) * PERCENT))
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b`` with ``shared``, ``n_a`` and ``n_b``, from the whole sets."""
     left = sets.select(F.col("set").alias("a"), F.col("hashes").alias("of_a"))
@@ -118,7 +132,7 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 def link_texts(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``."""
     keyed = documents.select("doc_id", _summary(text_or_empty()).alias("s")).select("doc_id", "s.*").checkpoint()
-    sets = keyed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample"))
+    sets = keyed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample")).checkpoint()
     posted = sets.select("set", F.size("sample").alias("sampled"), F.explode("sample").alias("hash"))
     lists = posted.groupBy("hash").agg(F.count("*").alias("length"), F.min("set").alias("leader")).where("length > 1")
     shared = posted.join(lists, "hash").checkpoint()
@@ -143,15 +157,20 @@ def link_texts(documents: DataFrame) -> DataFrame:
         .join(wanted.withColumnRenamed("doc_id", "chosen"), "set").where(F.col("doc_id").eqNullSafe(F.col("chosen")))
         .select("set", "hashes").checkpoint()
     )
-    links = _linked(_overlaps(first, whole))
+    links = _linked(_overlaps(_maybe_linked(first, sets), whole))
 
     # Lists that still hold several groups: every set there meets the smallest of each group.
     grouped = _labelled(listed.select("set", "hash"), links).checkpoint()
     split = grouped.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_lists = grouped.join(split.select("hash"), "hash").checkpoint()
-    heads = open_lists.select("hash", F.col("root").alias("b")).distinct()
+    heads = open_lists.groupBy("hash", F.col("root").alias("b")).agg(F.max(F.col("set") != F.col("root")).alias("more"))
+    pairs = (
+        open_lists.join(heads, "hash").where("set != b")
+        .groupBy(F.col("set").alias("a"), "b").agg(F.max("more").alias("more")).checkpoint()
+    )
+    # Only overlaps with groups of several sets say something about further sets.
     met = _overlaps(
-        open_lists.join(heads, "hash").where("set != b").select(F.col("set").alias("a"), "b").distinct(), whole
+        pairs.where("more").select("a", "b").union(_maybe_linked(pairs.where("not more").select("a", "b"), sets)), whole
     )
     links = links.union(_linked(met))
 
