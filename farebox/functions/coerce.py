@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 _LONG_LIMIT = 9.2e18
 
 # Text accepted as a timestamp: a date, optionally a time with optional
-# fraction, optionally a zone suffix ('Z', '+hh', '+hhmm' or '+hh:mm').
+# fraction, which a zone suffix may follow ('Z', '+hh', '+hhmm' or '+hh:mm').
 _TIMESTAMP_TEXT = (
-    r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
-    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 )
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+_ZONE_SUFFIX = r":[\d:.]+(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _as_double(c: Column, data_type: T.DataType) -> Column:

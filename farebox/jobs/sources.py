@@ -49,10 +49,19 @@ def harmonise_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(parts)
 
 
+#: Columns of the yellow and green files together.
+UNION_COLUMNS = """
+VendorID tpep_pickup_datetime tpep_dropoff_datetime lpep_pickup_datetime lpep_dropoff_datetime
+passenger_count trip_distance RatecodeID store_and_fwd_flag PULocationID DOLocationID payment_type
+fare_amount extra mta_tax tip_amount tolls_amount ehail_fee improvement_surcharge total_amount
+congestion_surcharge airport_fee trip_type source_file
+""".split()
+
+
 def union_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow and green rows concatenated by trimmed column name."""
     frames = [trim_column_names(df) for df in landed(spark, data_dir).values()]
-    return union_by_name(frames)
+    return union_by_name(frames).select(*UNION_COLUMNS)
 
 
 def coerce_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:

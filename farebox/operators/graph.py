@@ -46,7 +46,8 @@ def pagerank(
     """Weighted PageRank: ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a)
     + dangling mass / N)``.  Returns ``location_id, flow_rank``; ranks sum to 1.
 
-    Iterates until the L1 change of a round falls below ``tolerance``.  The
+    Iterates until the L1 change of a round falls below ``tolerance`` and fails if
+    ``max_iterations`` rounds do not get there.  The
     rank table has one row per node and is broadcast only when the node
     count is proven small.
     """
@@ -89,14 +90,16 @@ def pagerank(
                 .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
             )
             ranks = new_ranks
-            if change is not None and change < tolerance:
+            if change is None or change < tolerance:
                 break
         else:
             ranks = new_ranks
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iterations} rounds; raise max_iterations or tolerance")
     return ranks.select("location_id", F.col("rank").alias("flow_rank"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``links`` holds undirected pairs ``(a, b)``.  Labels propagate as minimum
@@ -107,7 +110,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = ids.select("location_id", F.col("location_id").alias("component_id")).checkpoint()
-    for i in range(1, max_iterations + 1):
+    changed = 1
+    while changed:
         proposals = (
             both.join(_hint(labels.select(F.col("location_id").alias("a"), "component_id"), small), "a")
             .groupBy(F.col("b").alias("location_id"))
@@ -121,6 +125,4 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
             .where(F.col("n.component_id") != F.col("o.component_id")).limit(1).count()
         )
         labels = new_labels
-        if changed == 0:
-            break
     return labels
