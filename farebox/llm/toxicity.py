@@ -2,11 +2,13 @@
 
 Two strings are alike as far as they share letter triples in order, gaps allowed, so
 an insult stays close to itself with letters inserted, doubled or set apart, and
-inside a longer word.  The landmarks are parts of words that mark toxic training texts.  A text is described by how near
-its nearest string comes to each landmark; the kernel between the landmarks whitens
-these values, and a linear hinge-loss model separates them.
+inside a longer word.  The landmarks are parts of words that mark toxic training texts.
+A text is described by how near its nearest string comes to each landmark, by how many
+strings come very near, and by its length: a word form that turns up now and then in
+clean texts is toxic where it crowds.  The kernel between the landmarks whitens these
+values, and a linear hinge-loss model separates them.
 
-Null and empty texts are near no landmark and get the score of the model's bias.  If
+Null and empty texts hold no strings and get the score of the model's bias.  If
 the labels hold fewer than two classes, every score is the share of the one there is,
 or 0.5 without labels.
 """
@@ -36,6 +38,10 @@ DECAY = 0.6
 SPAN = 5
 #: Kernel values up to this are what unrelated words have in common.
 UNRELATED = 0.5
+#: Power of the kernel under which only strings very near to a landmark count.
+SHARP = 8
+#: Stands before the first letter of a word, so landmarks can tell how words start.
+START = "^"
 #: Hashed letter triples.
 BUCKETS = 1 << 15
 #: Letters of a string that are compared; longer ones are compared in overlapping parts.
@@ -49,12 +55,12 @@ STEPS = [(a, b) for a in range(1, SPAN - 1) for b in range(1, SPAN - a)]
 
 
 def strings(text: str) -> set[str]:
-    """The words of a text in lower case without other characters; letters set apart are joined."""
+    """The words of a text after ``START``, in lower case without other characters; letters set apart are joined."""
     text = text.lower()
-    found = {SEPARATORS.sub("", word) for word in set(text.split())}
-    found.update(SEPARATORS.sub("", m[0]) for m in SPACED_OUT.finditer(text))
+    found = {START + SEPARATORS.sub("", word) for word in set(text.split())}
+    found.update(START + SEPARATORS.sub("", m[0]) for m in SPACED_OUT.finditer(text))
     parts = {w[i : i + LETTERS] for w in found if len(w) > LETTERS for i in range(0, len(w) - 8, LETTERS // 2)}
-    return {w for w in found if 3 <= len(w) <= LETTERS} | {w for w in parts if len(w) >= 3}
+    return {w for w in found if 3 < len(w) <= LETTERS} | {w for w in parts if len(w) >= 3}
 
 
 def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +103,16 @@ def kernel(words: list[str], table: np.ndarray) -> np.ndarray:
     return np.minimum(near, 1)
 
 
+def whitening(landmarks: list[str], power: int = 1) -> np.ndarray:
+    """Nystroem's map from kernel values with the landmarks to features."""
+    between = kernel(landmarks, landmark_table(landmarks)).astype(float) ** power
+    values, vectors = np.linalg.eigh(between)
+    return vectors / np.sqrt(np.maximum(values, 0.05))
+
+
 @dataclass
 class ToxicityModel:
-    """Landmarks, a weight for each and the bias, slope and offset of the probability."""
+    """Landmarks, the weights of a text's description and the bias, slope and offset of the probability."""
 
     landmarks: list[str]
     weights: np.ndarray
@@ -113,10 +126,12 @@ class ToxicityModel:
         return self.__dict__ | {"table": None, "near": {}}
 
     def describe(self, texts: pd.Series) -> np.ndarray:
-        """For each text and landmark, how near the nearest string comes beyond what is usual."""
+        """For each landmark the nearest string's kernel value beyond what is usual, then how
+        many strings are very near (as a logarithm), and last the logarithm of all strings."""
         if self.table is None:
             self.table = landmark_table(self.landmarks)
-        out = np.zeros((len(texts), len(self.landmarks)), np.float32)
+        size = len(self.landmarks)
+        out = np.zeros((len(texts), 2 * size + 1), np.float32)
         near, row = self.near, 0
         for batch in batches(texts):
             if len(near) >= REMEMBERED:
@@ -125,13 +140,17 @@ class ToxicityModel:
             new = sorted(set().union(*cut) - near.keys(), key=len)
             for at in range(0, len(new), 4096):
                 part = new[at : at + 4096]
-                values = np.maximum(kernel(part, self.table) - UNRELATED, 0) / (1 - UNRELATED)
-                close = values.any(axis=1)
-                near.update((word, value if is_close else None) for word, value, is_close in zip(part, values, close, strict=True))
+                values = kernel(part, self.table)
+                close = (values > UNRELATED).any(axis=1)
+                sharp = iter(values[close] ** SHARP)
+                near.update((word, next(sharp) if is_close else None) for word, is_close in zip(part, close, strict=True))
             for words in cut:
                 found = [value for value in map(near.__getitem__, words) if value is not None]
                 if found:
-                    out[row] = np.max(found, axis=0)
+                    nearest = np.max(found, axis=0) ** (1 / SHARP)
+                    out[row, :size] = np.maximum(nearest - UNRELATED, 0) / (1 - UNRELATED)
+                    out[row, size:-1] = np.log1p(np.sum(found, axis=0))
+                out[row, -1] = np.log1p(len(words)) / 5
                 row += 1
         return out
 
@@ -202,14 +221,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
     rows = sample.select(described("text").alias("near"), "label").orderBy(F.hash("near"), "label").collect()
     x = np.array([row["near"] for row in rows])
     y = np.array([row["label"] == 1 for row in rows])
-    # Nystroem: whiten by the kernel between the landmarks.
-    values, vectors = np.linalg.eigh(kernel(model.landmarks, landmark_table(model.landmarks)).astype(float))
-    whiten = vectors / np.sqrt(np.maximum(values, 0.05))
-    every = np.arange(len(model.landmarks))
+    size = len(model.landmarks)
+    whiten = np.eye(2 * size + 1)
+    whiten[:size, :size] = whitening(model.landmarks)
+    whiten[size:-1, size:-1] = whitening(model.landmarks, SHARP)
+    every = np.arange(len(whiten))
     held = np.random.default_rng(1).random(len(y)) < 0.25
     mapped = x @ whiten
     train = np.flatnonzero(~held)
-    weights = fit_hinge([(every, mapped[i]) for i in train], np.where(y[train], 1, -1), len(every), cost=10)
+    weights = fit_hinge([(every, mapped[i]) for i in train], np.where(y[train], 1, -1), len(every))
     model.weights, model.bias = whiten @ weights[:-1], float(weights[-1])
     if len(set(y[held].tolist())) == 2:
         model.slope, model.offset = fit_sigmoid(x[held] @ model.weights + model.bias, y[held])
