@@ -112,8 +112,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column | None =
         return texts.map(form_ngrams)
 
     sample = labelled_sample(documents, labels, "quality", F.lit(True) if usable is None else usable)
-    rows = sample.select(grams("text").alias("grams"), "label").orderBy(F.hash("grams"), "label").collect()
-    return fit([(row["grams"], row["label"]) for row in rows])
+    # Sorted here, since a sort in Spark would cut every text twice.
+    return fit(sorted((row[0], row[1]) for row in sample.select(grams("text"), "label").collect()))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -164,7 +164,8 @@ def pick_landmarks(parts: list[str], most: int = LANDMARKS) -> list[str]:
     """The first parts that neither hold nor fill one already picked."""
     if not parts:
         return []
-    alike = kernel(parts, landmark_table(parts))
+    # A hundred at a time: the table of all parts would fill the driver's memory.
+    alike = np.concatenate([kernel(parts, landmark_table(parts[at : at + 100])) for at in range(0, len(parts), 100)], axis=1)
     picked: list[int] = []
     for i in range(len(parts)):
         if len(picked) < most and not any(max(alike[i, k], alike[k, i]) > 0.8 for k in picked):
@@ -214,13 +215,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
     if not model.landmarks:
         return ToxicityModel([], np.zeros(0), offset=float(np.log(toxic / clean)))
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def described(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(model.describe(texts)), dtype=object)
+        return pd.Series([row.tobytes() for row in model.describe(texts)], dtype=object)
 
-    rows = sample.select(described("text").alias("near"), "label").orderBy(F.hash("near"), "label").collect()
-    x = np.array([row["near"] for row in rows])
-    y = np.array([row["label"] == 1 for row in rows])
+    # Sorted here, since a sort in Spark would describe every text twice.
+    rows = sorted((bytes(row[0]), row[1]) for row in sample.select(described("text"), "label").collect())
+    x = np.frombuffer(b"".join(row for row, _ in rows), np.float32).reshape(len(rows), -1)
+    y = np.array([label == 1 for _, label in rows])
     size = len(model.landmarks)
     whiten = np.eye(2 * size + 1)
     whiten[:size, :size] = whitening(model.landmarks)
