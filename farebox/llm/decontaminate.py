@@ -23,7 +23,7 @@ SPAN = 8
 STRIDE = 3
 OVERLAP = 13
 REPLACED = 2
-#: Seeds of the benchmark up to which they are broadcast; beyond, both sides are shuffled.
+#: Benchmark seeds, or keys of texts with a hit, up to which they are broadcast; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -74,7 +74,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .checkpoint()
     )
     # Only texts with a hit are read again, and each is laid beside the items that it met.
-    hit_texts = texts.join(hits.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    hit_keys = hits.select("text_key").distinct().checkpoint()
+    if hit_keys.count() <= BROADCAST_ROWS:
+        hit_keys = F.broadcast(hit_keys)
+    hit_texts = texts.join(hit_keys, "text_key", "left_semi").dropDuplicates(["text_key"])
     beside = (
         hits.join(hit_texts, "text_key")
         .join(items.withColumnRenamed("words", "item_words"), "item_id")
