@@ -1,13 +1,18 @@
 """Benchmark passages inside documents, found by spaced seeds.
 
 A seed hashes the words under a fixed mask and ignores those between, so a passage is
-found although single words were replaced.  Benchmark items are hashed at every word,
-documents at every ``STRIDE``-th.  Where hashes meet, item and document are laid
-side by side: a document is contaminated where, of ``OVERLAP`` words in a row (of the
-whole item if it is shorter), at most ``REPLACED`` differ.
-
-Words are compared in lower case without punctuation.  Null and empty texts match
-nothing, nor do items with fewer words than a mask spans.
+found although single words were replaced.  Items and documents are hashed at every
+word.  Where hashes meet, item and document are laid side by side: a document is
+contaminated where, of ``OVERLAP`` words in a row (of the whole item if it is shorter),
+at most ``REPLACED`` differ.  The masks are chosen so that wherever the replaced words
+stand, one mask at one place avoids them all, so no such passage is missed.
+
+Items of fewer than ``SHORT`` words say too little once words are replaced: their seed
+is the whole item, and only exact copies count.  An item of one common word is thus
+found wherever that word stands.
+
+Words are compared in lower case without punctuation.  In scripts that put no spaces
+between words, each character is a word.  Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -17,42 +22,51 @@ from pyspark.sql import functions as F
 
 from farebox.llm.tables import read, text_or_empty
 
-#: Word positions that each seed looks at.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
-SPAN = 8
-STRIDE = 3
 OVERLAP = 13
 REPLACED = 2
+#: Items with fewer words are only found as exact copies.
+SHORT = 8
+#: Word positions that each seed looks at.  In ``OVERLAP`` words, any ``REPLACED`` leave one of these whole.
+MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 8, 10, 11))
+#: The same for ``SHORT`` words; used for items that are shorter than ``OVERLAP``.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 3, 4), (0, 1, 6, 7))
+#: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}])"
 #: Benchmark seeds, or keys of texts with a hit, up to which they are broadcast; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
 def words(text: str | Column) -> Column:
     """Lower-case words without punctuation."""
-    plain = F.translate(F.lower(text_or_empty(text)), ".,;:!?\"'()[]{}*_`", "")
-    return F.filter(F.split(plain, r"[\s ]+"), lambda word: word != "")
-
-
-def seeds(hashed: Column, stride: int) -> Column:
-    """``array<struct<at, seed>>``: each mask's hash at every ``stride``-th word."""
-    last = F.size(hashed) - SPAN
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-
-    def at(mask: int):
-        return F.transform(
-            starts,
-            lambda i: F.struct(
-                i.alias("at"),
-                F.xxhash64(F.lit(mask), *(F.get(hashed, i + k) for k in MASKS[mask])).alias("seed"),
-            ),
-        )
+    plain = F.translate(F.lower(text_or_empty(text)), ".,;:!?\"'()[]{}*_`。、，．；：！？「」『』（）", "")
+    return F.filter(F.split(F.regexp_replace(plain, UNSPACED, " $1 "), r"[\s ]+"), lambda word: word != "")
+
+
+def masks_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find an item of so many words."""
+    if length < SHORT:
+        return (tuple(range(length)),)
+    return SHORT_MASKS if length < OVERLAP else MASKS
 
-    return F.concat(*(at(mask) for mask in range(len(MASKS))))
 
+def _seeded(rows: DataFrame, key: str, masks: dict[tuple[int, ...], list[int]], own: bool) -> DataFrame:
+    """``key, at, seed``: the hash under each mask at every word.
+
+    ``masks`` holds the lengths of the items that each mask is for, cut at ``OVERLAP``.
+    With ``own``, rows are items and only have the seeds of their length.
+    """
+    hashed = rows.where(F.size("words") > 0).select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashed"))
+    size, at = F.size("hashed"), F.col("at")
+
+    def seed(number: int, mask: tuple[int, ...], lengths: list[int]) -> Column:
+        fits = at + mask[-1] < size
+        if own:
+            fits &= F.least(size, F.lit(OVERLAP)).isin(lengths)
+        return F.when(fits, F.xxhash64(F.lit(number), *(F.get("hashed", at + k) for k in mask)))
 
-def _seeded(rows: DataFrame, key: str, stride: int) -> DataFrame:
-    hashed = rows.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashed"))
-    return hashed.select(key, F.inline(seeds(F.col("hashed"), stride)))
+    found = F.array(*(seed(number, *mask) for number, mask in enumerate(masks.items())))
+    placed = hashed.select(key, "hashed", F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
+    return placed.select(key, "at", F.explode(found).alias("seed")).where("seed is not null")
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,13 +75,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` is the word of the document that the item's first word lies on, and
     ``matched`` how many words are the same.
     """
-    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") >= SPAN)
-    wanted = _seeded(items, "item_id", 1).select("item_id", F.col("at").alias("item_at"), "seed").checkpoint()
+    items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") > 0)
+    lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(OVERLAP))).distinct().collect())
+    masks = {mask: [n for n in lengths if mask in masks_for(n)] for length in lengths or [OVERLAP] for mask in masks_for(length)}
+    wanted = _seeded(items, "item_id", masks, own=True).select("item_id", F.col("at").alias("item_at"), "seed").checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = documents.select(F.xxhash64("text").alias("text_key"), words("text").alias("words"))
     hits = (
-        _seeded(texts, "text_key", STRIDE)
+        _seeded(texts, "text_key", masks, own=False)
         .join(wanted, "seed")
         .select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
@@ -87,10 +103,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
     )
     width = F.least(F.size("same"), F.lit(OVERLAP))
+    replaced = F.when(width < SHORT, 0).otherwise(REPLACED)
     total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
     alike = F.exists(
         F.sequence(F.lit(1), F.size("same") - width + 1),
-        lambda i: total(F.slice("same", i, width)) >= width - REPLACED,
+        lambda i: total(F.slice("same", i, width)) >= width - replaced,
     )
     return beside.where(alike).select("text_key", "item_id", "start", total(F.col("same")).alias("matched"))
 
