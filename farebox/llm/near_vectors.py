@@ -2,8 +2,14 @@
 
 Each pass gives every vector a string of random hashes, the signs of projections, and
 sorts by label and string.  Vectors at a small angle share long prefixes and so come to
-lie near each other; each is compared with those before it in a bounded window.  Pairs
-with a cosine of ``cosine`` or more are joined over all passes into components.  Last,
+lie near each other; each is compared with those before it in a bounded window.
+
+Where vectors crowd, as in a narrow topic, many share such prefixes and fill the window.
+So each pass also measures how many signs a near vector must share to be sure of a place
+in the window.  Vectors for which all passes together leave too high a chance of a missed
+neighbour are compared with each other exactly, block against block.
+
+Pairs with a cosine of ``cosine`` or more are joined into components.  Last,
 the links inside each component are counted exactly, block against block, so a count
 does not depend on the windows.
 
@@ -38,15 +44,19 @@ MISSED = 1e-4
 SIGNS = 62
 
 
+def _agree(cosine: float) -> float:
+    """The chance that two vectors of this cosine lie on one side of a random plane."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def passes_for(rows: int, cosine: float = COSINE, window: int = WINDOW) -> int:
-    """Passes that find a pair at the limit but for the chance ``MISSED``.
+    """Passes that find a pair at the limit but for the chance ``MISSED``, if vectors are spread evenly.
 
     A pair is sure to share a window once it agrees in as many signs as it takes to
     leave ``window`` of ``rows`` vectors.
     """
-    agree = 1 - math.acos(cosine) / math.pi
     signs = max(1, math.ceil(math.log2(max(2, rows / window))) + 1)
-    return math.ceil(math.log(MISSED) / math.log1p(-(agree**signs)))
+    return math.ceil(math.log(MISSED) / math.log1p(-(_agree(cosine) ** signs)))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -64,6 +74,40 @@ def _codes(vectors: pd.Series, passes: int) -> list[list[int]]:
     return np.column_stack(codes).tolist()
 
 
+def _shared_signs(codes: np.ndarray, apart: int) -> np.ndarray:
+    """For each of some sorted codes, the first signs shared with one ``apart`` places away; -1 if there is none."""
+    shared = np.full(len(codes), -1)
+    if len(codes) > apart:
+        found = SIGNS - np.frexp((codes[apart:] ^ codes[:-apart]).astype(np.float64))[1]
+        shared[apart:] = found
+        shared[:-apart] = np.maximum(shared[:-apart], found)
+    return shared
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deals each group to blocks that meet every other one once, each pair of blocks in a task of its own."""
+    sizes = members.groupBy(group).agg(F.count("*").alias("members"))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = members.join(sizes, group).select("*", blocks.alias("blocks"), F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("own"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "vec_id", F.xxhash64(group, "label").alias("group"), "embedding", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    ).withColumn("part", F.pmod("group", F.lit(1 << 12)).cast("int"))
+
+
+def _near_in_blocks(rows: pd.DataFrame, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of some rows of a pair of blocks, and of all they may meet, with which of these are near."""
+    for _, same in rows.groupby(["group", "low", "high"]).indices.items():
+        x, own = _unit(rows["embedding"].iloc[same]), rows["own"].to_numpy()[same]
+        across = rows["low"].iloc[same[0]] != rows["high"].iloc[same[0]]
+        for at in range(0, len(same), 512):
+            near = x[at : at + 512] @ x.T >= cosine
+            if across:
+                near &= own[at : at + 512, None] != own[None, :]
+            else:
+                near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+            yield same[at : at + 512], same, near
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDOW) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``."""
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -93,7 +137,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDO
         ready.select("vec_id", "label", "embedding", F.posexplode(codes("embedding")).alias("pass", "code"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("vec_id", "pass", "label", "embedding", F.monotonically_increasing_id().alias("at"))
+        .select("vec_id", "pass", "label", "code", "embedding", F.monotonically_increasing_id().alias("at"))
         .checkpoint()
     )
     # The high bits of "at" number the partition, the low 33 the row in it.
@@ -106,17 +150,18 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDO
     windows = (
         ordered.withColumn("part", part)
         .join(F.broadcast(starts), "part")
-        .select("vec_id", F.struct("pass", "label").alias("run"), "embedding", place.alias("place"))
+        .select("vec_id", F.struct("pass", "label").alias("run"), "code", "embedding", place.alias("place"))
         .withColumn("block", F.explode(F.when(F.col("place") % BLOCK >= BLOCK - window, F.array(block, block + 1)).otherwise(F.array(block))))
-        .select("vec_id", F.xxhash64("run").alias("run"), "embedding", "place", "block")
+        .select("vec_id", F.xxhash64("run").alias("run"), "code", "embedding", "place", "block")
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("place")
-        run, ids = group["run"].to_numpy(), group["vec_id"].to_numpy()
-        found = []
+        ids, codes = group["vec_id"].to_numpy(), group["code"].to_numpy()
+        found, shared = [], np.full(len(group), -1)
         for _, same in group.groupby("run").indices.items():
             x = _unit(group["embedding"].iloc[same])
+            shared[same] = _shared_signs(codes[same], window)
             for at in range(0, len(same), window):
                 back = max(0, at - window)
                 near = x[at : at + window] @ x[back : at + window].T >= cosine
@@ -127,32 +172,39 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDO
                 i, j = i[earlier], j[earlier]
                 found.append(np.column_stack([ids[same[i]], ids[same[j]]]))
         pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(_spanning(pairs), columns=["a", "b"])
+        links = pd.DataFrame(_spanning(pairs), columns=["a", "b"])
+        crowd = pd.DataFrame({"a": ids, "b": group["run"].to_numpy(), "signs": shared})
+        return pd.concat([links.assign(signs=-1, link=True), crowd[shared >= 0].assign(link=False)])
+
+    compared = windows.groupBy("block").applyInPandas(compare, "a long, b long, signs int, link boolean").checkpoint()
+    # A near vector that shares one sign more than the last in the window is sure to be inside.
+    missed = F.log1p(-F.pow(F.lit(_agree(cosine)), F.col("signs") + 1))
+    crowded = (
+        compared.where("not link").groupBy("a", "b").agg(F.max("signs").alias("signs"))
+        .groupBy("a").agg(F.count("*").alias("passes"), F.sum(missed).alias("missed"))
+        .where((F.col("passes") >= passes) & (F.col("missed") > math.log(MISSED))).select(F.col("a").alias("vec_id"))
+    )
 
-    links = windows.groupBy("block").applyInPandas(compare, "a long, b long")
+    def link_blocks(group: pd.DataFrame) -> pd.DataFrame:
+        ids, found = group["vec_id"].to_numpy(), [np.zeros((0, 2), np.int64)]
+        for some, every, near in _near_in_blocks(group, cosine):
+            i, j = np.nonzero(near)
+            found.append(_spanning(np.column_stack([ids[some[i]], ids[every[j]]])))
+        return pd.DataFrame(_spanning(np.concatenate(found)), columns=["a", "b"])
+
+    close = _in_blocks(ready.join(crowded, "vec_id", "left_semi"), "label")
+    links = compared.where("link").select("a", "b").union(
+        close.groupBy("part", "low", "high").applyInPandas(link_blocks, "a long, b long")
+    )
     roots = components(links).checkpoint()
 
     members = ready.join(roots, ready["vec_id"] == roots["node"]).select("vec_id", "root", "label", "embedding")
-    sizes = members.groupBy("root").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = members.join(sizes, "root").select("*", blocks.alias("blocks"), F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("own"))
-    # Every block of a component meets every other one once, each pair of blocks in a task of its own.
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "vec_id", "root", F.xxhash64("label").alias("label"), "embedding", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    ).withColumn("part", F.pmod(F.xxhash64("root"), F.lit(1 << 12)).cast("int"))
+    met = _in_blocks(members, "root")
 
     def count_links(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.zeros(len(group), np.int64)
-        for _, same in group.groupby(["root", "low", "high", "label"]).indices.items():
-            x, own = _unit(group["embedding"].iloc[same]), group["own"].to_numpy()[same]
-            across = group["low"].iloc[same[0]] != group["high"].iloc[same[0]]
-            for at in range(0, len(same), 512):
-                near = x[at : at + 512] @ x.T >= cosine
-                if across:
-                    near &= own[at : at + 512, None] != own[None, :]
-                else:
-                    near[np.arange(len(near)), np.arange(at, at + len(near))] = False
-                counts[same[at : at + 512]] = near.sum(axis=1)
+        for some, _, near in _near_in_blocks(group, cosine):
+            counts[some] = near.sum(axis=1)
         return pd.DataFrame({"vec_id": group["vec_id"], "links": counts})
 
     counted = (
@@ -170,17 +222,18 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDO
 
 def _spanning(pairs: np.ndarray) -> np.ndarray:
     """Links of each vector with the smallest of its group, for pairs of one block."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while (up := root.setdefault(x, x)) != x:
-            root[x] = x = root.setdefault(up, up)
-        return x
-
-    for a, b in pairs.tolist():
-        a, b = find(a), find(b)
-        root[max(a, b)] = min(a, b)
-    return np.array([(x, find(x)) for x in list(root) if find(x) != x], np.int64).reshape(-1, 2)
+    ids, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        # Whole groups move, not only the vectors of a pair.
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(ids))
+    return np.column_stack([ids[moved], ids[root[moved]]]).astype(np.int64)
 
 
 def dedup_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,27 @@ def test_vectors_equal_brute_force(spark):
         assert row["n_links"] == sum(i in link for link in links)
 
 
+def test_pairs_in_a_crowded_label_are_found(spark):
+    random_ = np.random.default_rng(4)
+
+    def beside(centres, cosine):
+        """Unit vectors at this cosine from the given ones."""
+        away = random_.standard_normal(centres.shape)
+        away -= (away * centres).sum(axis=1, keepdims=True) * centres
+        away /= np.linalg.norm(away, axis=1, keepdims=True)
+        return cosine * centres + math.sqrt(1 - cosine**2) * away
+
+    topic = np.zeros((6000, 64))
+    topic[:, 0] = 1
+    crowd = beside(topic, math.sqrt(0.8))
+    vectors = np.concatenate([crowd, beside(crowd[:1000], 0.94)])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in near_vectors.link_vectors(table, window=16).collect()}
+    near = vectors @ vectors.T >= 0.93
+    expected = roots(range(len(vectors)), [(int(i), int(j)) for i, j in zip(*np.nonzero(near), strict=True) if j < i])
+    assert found == expected
+
+
 def test_long_chains_and_stars_are_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1400)] + [(5000, 5000)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
