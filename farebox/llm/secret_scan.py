@@ -2,10 +2,11 @@
 
 Known forms are assignments to names such as ``password`` or ``api_key``, cloud
 access keys and long hex runs.  Any other long unbroken string is tested against
-the alphabet its characters suggest (hex, base-64 or letters and digits):
+the alphabet its characters suggest (hex, base-32, letters of one case and digits,
+letters and digits, or base-64):
 chi-squared uniformity, runs above and below the middle of the alphabet and serial
 correlation must all be what chance gives.  A likelihood ratio against typed text
-gives each string a p-value that falls with its length, and the Benjamini-Hochberg
+(for one case, by how common its letters are and how digits mix with them) gives each string a p-value that falls with its length, and the Benjamini-Hochberg
 rule over a document's strings bounds the share of false finds.
 
 Positions count characters (code points); ends are exclusive.  Null and empty texts
@@ -39,11 +40,25 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
+    "base-32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower base-32": "234567abcdefghijklmnopqrstuvwxyz",
+    "upper letters and digits": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower letters and digits": "0123456789abcdefghijklmnopqrstuvwxyz",
     "letters and digits": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base-64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 }
 #: Shares of character classes in typed words, paths and names.
 TYPED = {"digit": 0.08, "upper": 0.10, "lower": 0.77, "other": 0.05}
+#: Alphabets with letters of one case, where shares of character classes say little.
+ONE_CASE = ("base-32", "lower base-32", "upper letters and digits", "lower letters and digits")
+#: Letters of typed words, in tenths of a percent.
+LETTERS = dict(zip(
+    "etaoinshrdlcumwfgypbvkjxqz",
+    (127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 2, 2, 1, 1),
+    strict=True,
+))
+#: Chance in typed text that a digit follows a letter, and a digit another digit.
+DIGIT_AFTER = {False: 0.04, True: 0.7}
 #: A randomness test fails below this two-sided p-value.
 TEST_LEVEL = 0.001
 #: Bound on the expected share of false finds among a document's random strings.
@@ -58,6 +73,17 @@ def _typed_share(char: str) -> float:
     return TYPED["lower"] / 26 if char.islower() else TYPED["other"] / 4
 
 
+def _typed_chances(string: str) -> list[float]:
+    """The chance of each character in typed text of one case, given the one before."""
+    total = sum(LETTERS.values())
+    chances, digit = [], False
+    for char in string.lower():
+        after = DIGIT_AFTER[digit]
+        digit = char.isdigit()
+        chances.append(after / 10 if digit else (1 - after) * LETTERS[char] / total)
+    return chances
+
+
 def _normal_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -66,7 +92,7 @@ def random_p_value(string: str) -> float:
     """The chance that typed text looks as random as this string; 1 if a randomness test fails."""
     string = string.rstrip("=")
     present = set(string)
-    alphabet = next(a for a in ALPHABETS.values() if present <= set(a))
+    name, alphabet = next((name, a) for name, a in ALPHABETS.items() if present <= set(a))
     size, n = len(alphabet), len(string)
     values = np.array([alphabet.index(c) for c in string])
     counts = np.bincount(values, minlength=size)
@@ -87,7 +113,8 @@ def random_p_value(string: str) -> float:
     serial = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) * math.sqrt(n)
     if uniform > 0 and _normal_p(uniform) < TEST_LEVEL or min(_normal_p(runs), _normal_p(serial)) < TEST_LEVEL:
         return 1.0
-    ratio = sum(math.log(1 / size / _typed_share(c)) for c in string)
+    typed = _typed_chances(string) if name in ONE_CASE else map(_typed_share, string)
+    ratio = sum(math.log(1 / size / chance) for chance in typed)
     return math.exp(-max(0.0, ratio))
 
 
