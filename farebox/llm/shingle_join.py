@@ -129,10 +129,20 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
 
 
-def link_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``."""
-    keyed = documents.select("doc_id", _summary(text_or_empty()).alias("s")).select("doc_id", "s.*").checkpoint()
-    sets = keyed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample")).checkpoint()
+def _placed(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
+
+    A component keeps the text with its smallest id, whatever other texts that id has.
+    """
+    keyed = (
+        documents.select("doc_id", F.xxhash64("text").alias("text_key"), _summary(text_or_empty()).alias("s"))
+        .select("doc_id", "text_key", "s.*").checkpoint()
+    )
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    sets = (
+        keyed.where("n > 0").groupBy("set")
+        .agg(F.min("doc_id").alias("doc_id"), F.min(row).alias("first"), F.first("sample").alias("sample")).checkpoint()
+    )
     posted = sets.select("set", F.size("sample").alias("sampled"), F.explode("sample").alias("hash"))
     lists = posted.groupBy("hash").agg(F.count("*").alias("length"), F.min("set").alias("leader")).where("length > 1")
     shared = posted.join(lists, "hash").checkpoint()
@@ -190,27 +200,35 @@ def link_texts(documents: DataFrame) -> DataFrame:
     )
     links = links.union(_linked(_overlaps(possible, whole)))
 
-    roots = _labelled(sets.select("set", "doc_id"), links)
-    smallest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = roots.join(smallest, "root").select("set", "component_id")
+    roots = _labelled(sets.select("set", "first"), links)
+    smallest = roots.groupBy("root").agg(F.min("first").alias("first"))
+    named = roots.select("set", "root").join(smallest, "root").select("set", "first")
     return keyed.join(named, "set", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", F.col("n").cast("long").alias("n_shingles"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce(row == F.col("first"), F.lit(True)).alias("kept"),
     )
 
 
+def link_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``."""
+    return _placed(documents).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents with the smallest id of their component, with all their columns.
 
-    Repeated rows of one id and text become one; rows without an id stay.
+    Repeated rows of one id and text become one; rows without an id stay.  Where an id has
+    several texts, each is judged by its own component.
     """
-    found = link_texts(documents).select("doc_id", "component_id").checkpoint()
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    found = _placed(documents).where("doc_id is not null").select(F.col("doc_id").alias("id"), "text_key", "kept").checkpoint()
+    others = found.where("not kept").select("id", "text_key").distinct()
+    repeated = found.where("kept").groupBy("id", "text_key").count().where("count > 1").select("id", "text_key")
     if others.count() <= BROADCAST_ROWS and repeated.count() <= BROADCAST_ROWS:
         others, repeated = F.broadcast(others), F.broadcast(repeated)
-    left = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    again = left.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(again)
+    same = (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    left = documents.join(others, same, "left_anti").select(documents.columns)
+    again = left.join(repeated, same, "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same, "left_anti").select(documents.columns).unionByName(again)
 
 
 def join_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,14 @@ def test_texts_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (4, three + " "), (None, one)]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, r["text"].strip()) for r in kept)
+    assert found == [(0, one), (1, one), (2, two), (4, three)]
+
+
 def test_vectors_equal_brute_force(spark):
     random_ = np.random.default_rng(2)
     centres = random_.standard_normal((40, 16))
