@@ -14,9 +14,8 @@ Relations between sets save most comparisons:
   From these overlaps follows the most that a set can share with any member of the
   group, and only members that could still reach the limit are compared.
 
-Hashes in more than ``COMMON`` lists come from passages that many texts quote.  A set
-keeps them only if they are over half of its sample, so a quotation alone does not
-bring texts together.
+Sets stay in long lists too: these come from passages that many texts quote, but also
+from large groups of near copies, and one list alone does not tell which.
 
 Null and empty texts have no n-grams and link with nothing.  A text of fewer words has
 one n-gram, all its words.  Rows with a null id are left out of the ids of components.
@@ -34,7 +33,6 @@ from farebox.llm.tables import read, text_or_empty
 
 WORDS = 5
 SAMPLE = 32
-COMMON = 8
 #: Of the smallest hashes in either of two sets, linked sets share more than this; the chance of fewer is 4e-11.
 UNLIKE = 6
 #: Linked sets share at least this part of their union, in hundredths.
@@ -144,14 +142,8 @@ def _placed(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.min(row).alias("first"), F.first("sample").alias("sample")).checkpoint()
     )
     posted = sets.select("set", F.size("sample").alias("sampled"), F.explode("sample").alias("hash"))
-    lists = posted.groupBy("hash").agg(F.count("*").alias("length"), F.min("set").alias("leader")).where("length > 1")
-    shared = posted.join(lists, "hash").checkpoint()
-    common = F.col("length") > COMMON
-    mostly_common = (
-        shared.where(common).groupBy("set").agg(F.count("*").alias("common"), F.first("sampled").alias("sampled"))
-        .where("common * 2 > sampled").select("set", F.lit(True).alias("mostly_common"))
-    )
-    listed = shared.join(mostly_common, "set", "left").where(~common | F.col("mostly_common")).select("set", "hash", "leader")
+    lists = posted.groupBy("hash").agg(F.count("*").alias("length"), F.min("set").alias("leader")).where("length > 1").select("hash", "leader")
+    listed = posted.join(lists, "hash").select("set", "hash", "leader").checkpoint()
 
     # One comparison for each set: with the leader of most of its lists.
     first = (

@@ -54,6 +54,19 @@ def test_texts_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_copy_with_own_text_joins_a_large_group(spark):
+    base = [f"a{i}" for i in range(304)]
+    group = [" ".join(base + [f"b{k}x{i}" for i in range(k)]) for k in range(12)]
+    common = shingle_join.shingles(group[0])
+    # A third of own text that by chance holds at least half of the smallest hashes.
+    for k in range(100_000):
+        copy = " ".join(base + [f"c{k}x{i}" for i in range(100)])
+        if np.isin(shingle_join.shingles(copy)[: shingle_join.SAMPLE], common).sum() * 2 <= shingle_join.SAMPLE:
+            break
+    documents = spark.createDataFrame(list(enumerate([*group, copy])), "doc_id long, text string")
+    assert {r["component_id"] for r in shingle_join.link_texts(documents).collect()} == {0}
+
+
 def test_texts_that_share_an_id_are_kept_apart(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (4, three + " "), (None, one)]
