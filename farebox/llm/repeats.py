@@ -35,7 +35,6 @@ GRAM = 8
 COMMON = 1_000
 #: Bytes of text that a task looks at together.
 SLICE_BYTES = 4 << 20
-WORD = r"[^\x20\x09-\x0D]+"
 #: Hashes of a row's id and text that name it while its windows travel.
 KEY = ["id_hash", "text_hash"]
 
@@ -127,11 +126,26 @@ def packed(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
     spans = spans.groupBy(*KEY).agg(
         F.first("copied").alias("copied"), F.collect_set(F.struct("first", "windows", "minimiser")).alias("spans")
     )
-    words = F.slice("words", F.expr("int(span.first) + 1"), F.expr("int(span.windows)") + window - 1)
-    return (
-        texts.join(spans, KEY)
-        .select(*KEY, "copied", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"), F.explode("spans").alias("span"))
-        .select(*KEY, "copied", "span.*", F.array_join(words, " ").alias("packed"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column("spans")
+            ends = spans.offsets.to_numpy()
+            found = spans.flatten().flatten()
+            first, size = found[0].to_numpy(), found[1].to_numpy()
+            strings = []
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                words = text.split()
+                for at in range(ends[i] - ends[0], ends[i + 1] - ends[0]):
+                    strings.append(b" ".join(words[first[at] : first[at] + size[at] + window - 1]))
+            of = pa.array(np.repeat(np.arange(len(batch)), np.diff(ends)))
+            own = [batch.column(name).take(of) for name in [*KEY, "copied"]]
+            yield pa.RecordBatch.from_arrays([*own, *found, pa.array(strings, pa.binary()).cast(pa.string())], names=list(columns))
+
+    columns = dict.fromkeys(KEY, "long") | {"copied": "boolean"} | dict.fromkeys(["first", "windows", "minimiser"], "long")
+    columns["packed"] = "string"
+    return texts.join(spans, KEY).select(*KEY, "copied", "text", "spans").mapInArrow(
+        pack, ", ".join(f"{name} {kind}" for name, kind in columns.items())
     )
 
 
