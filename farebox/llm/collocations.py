@@ -21,6 +21,7 @@ Null texts are empty, null languages are ``und``.  Tables without frequent phras
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -53,23 +54,13 @@ def hashed(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.array(words.to_pylist(), dtype=object), categorize=False)
 
 
-class Triggers(dict):
-    """Remembers which words start a chunk; emptied when it holds very many."""
-
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = bool(hashed(pa.array([word]))[0] % TRIGGER == 0)
-        return value
-
-
-def cut_pieces(text: bytes, starts_chunk: Triggers) -> Iterator[tuple[int, bytes]]:
+def cut_pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
     """The chunks of a text, each with the number of words that no later chunk starts with."""
     for piece in text.translate(FOLDED).split(b"\n"):
         words = [word for word in piece.split(b" ") if word]
         first = 0
         for at, word in enumerate(words):
-            if at and starts_chunk[word]:
+            if at and crc32(word) % TRIGGER == 0:
                 yield at - first, b" ".join(words[first : at + LONGEST - 1])
                 first = at
         if words:
@@ -80,8 +71,6 @@ def parse(documents: DataFrame) -> DataFrame:
     """The dictionary ``lang, own, chunk, times`` of all chunks; phrases starting in the first ``own`` words count."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts_chunk = Triggers()
-
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             langs, own, found = zip(*rows, strict=True)
             columns = [pa.array(langs, pa.string()), pa.array(own, pa.int32()), pa.array(found, pa.binary()).cast(pa.string())]
@@ -91,7 +80,7 @@ def parse(documents: DataFrame) -> DataFrame:
             rows = []
             texts = batch.column("text").cast(pa.binary())
             for lang, text in zip(batch.column("lang").to_pylist(), texts, strict=True):
-                rows += [(lang, own, chunk) for own, chunk in cut_pieces(text.as_py(), starts_chunk)]
+                rows += [(lang, own, chunk) for own, chunk in cut_pieces(text.as_py())]
                 if len(rows) > 50_000:
                     yield batch_of(rows)
                     rows = []
