@@ -6,10 +6,10 @@ first occurrences included.  Windows are dealt out by their minimiser, the run o
 they travel together as one packed string of words, and equal windows always meet in the
 same bucket, where sorting counts them.
 
-Only windows whose minimiser occurs twice can be repeated, so the others stay at home.
-A minimiser of a very common passage would fill one bucket; its windows are dealt out one
-by one instead and combined before they travel.  Of equal texts only one is searched: if
-there are several, all of their windows are repeated.
+Only windows whose minimiser occurs twice can be repeated, so the others stay at home.  A
+table of bits of fixed size tells them apart; a crowded table lets more windows travel but
+never loses one.  A minimiser of a very common passage would fill one bucket; its windows are
+dealt out one by one instead and combined before they travel.
 
 Words are separated by spaces, tabs and line breaks and compared as they are.  Null texts have
 no words; texts shorter than a window keep all of theirs.  Rows with equal ids are told apart
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +34,8 @@ from farebox.llm.tables import read, text_or_empty
 GRAM = 8
 #: Occurrences of a minimiser up to which its windows share a bucket.
 COMMON = 1_000
+#: Bits of each table of minimisers, a power of two.
+TABLE_BITS = 1 << 26
 #: Bytes of text that a task looks at together.
 SLICE_BYTES = 4 << 20
 #: Hashes of a row's id and text that name it while its windows travel.
@@ -104,66 +107,68 @@ def super_kmers(texts: list[bytes], window: int) -> dict[str, np.ndarray]:
     }
 
 
-def bucketed(texts: DataFrame, window: int) -> DataFrame:
-    """``first, windows, minimiser`` of every super-k-mer beside the ``KEY`` of its text."""
-    found_columns = ["first", "windows", "minimiser"]
+def met_minimisers(texts: DataFrame, window: int) -> np.ndarray:
+    """Two tables of ``TABLE_BITS`` bits: minimisers that occur twice, and those that are common."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("text").cast(pa.binary()).to_pylist()
             for first, end in slices(rows):
                 found = super_kmers(rows[first:end], window)
-                of = pa.array(found["text"] + first)
-                columns = [batch.column(name).take(of) for name in KEY]
-                columns += [pa.array(found[name].astype(np.int64)) for name in found_columns]
-                yield pa.RecordBatch.from_arrays(columns, names=KEY + found_columns)
+                yield pa.RecordBatch.from_arrays([pa.array(found["minimiser"])], names=["minimiser"])
+
+    times = texts.select("text").mapInArrow(find, "minimiser long").groupBy("minimiser").agg(F.count("*").alias("times"))
+    slot = F.col("minimiser").bitwiseAND(TABLE_BITS - 1)
+    bit = F.expr("shiftleft(1L, int(minimiser & 63))")
+    # At most one row for each 64 bits comes to the driver.
+    numbers = times.where("times > 1").groupBy(F.shiftright(slot, 6).alias("number")).agg(
+        F.bit_or(bit).alias("twice"), F.bit_or(F.when(F.col("times") > COMMON, bit).otherwise(0)).alias("common")
+    )
+    tables = np.zeros((2, TABLE_BITS // 64), np.int64)
+    rows = numbers.toArrow()
+    tables[0, rows["number"].to_numpy()] = rows["twice"].to_numpy()
+    tables[1, rows["number"].to_numpy()] = rows["common"].to_numpy()
+    return tables
 
-    return texts.select(*KEY, "text").mapInArrow(find, ", ".join(f"{name} long" for name in KEY + found_columns))
 
+def packed(texts: DataFrame, met: Broadcast, common: bool, window: int) -> DataFrame:
+    """Each super-k-mer that may hold repeated windows, with its words as one string.
 
-def packed(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """The words of each super-k-mer in ``spans`` as one string."""
-    spans = spans.groupBy(*KEY).agg(
-        F.first("copied").alias("copied"), F.collect_set(F.struct("first", "windows", "minimiser")).alias("spans")
-    )
+    ``common`` chooses those with a common minimiser, or the others.
+    """
+    columns = dict.fromkeys([*KEY, "first", "windows", "minimiser"], "long") | {"packed": "string"}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column("spans")
-            ends = spans.offsets.to_numpy()
-            found = spans.flatten().flatten()
-            first, size = found[0].to_numpy(), found[1].to_numpy()
-            strings = []
-            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                words = text.split()
-                for at in range(ends[i] - ends[0], ends[i + 1] - ends[0]):
-                    strings.append(b" ".join(words[first[at] : first[at] + size[at] + window - 1]))
-            of = pa.array(np.repeat(np.arange(len(batch)), np.diff(ends)))
-            own = [batch.column(name).take(of) for name in [*KEY, "copied"]]
-            yield pa.RecordBatch.from_arrays([*own, *found, pa.array(strings, pa.binary()).cast(pa.string())], names=list(columns))
-
-    columns = dict.fromkeys(KEY, "long") | {"copied": "boolean"} | dict.fromkeys(["first", "windows", "minimiser"], "long")
-    columns["packed"] = "string"
-    return texts.join(spans, KEY).select(*KEY, "copied", "text", "spans").mapInArrow(
-        pack, ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    )
+            rows = batch.column("text").cast(pa.binary()).to_pylist()
+            for start, end in slices(rows):
+                found = super_kmers(rows[start:end], window)
+                slot = found["minimiser"] & (TABLE_BITS - 1)
+                twice, often = met.value[:, slot >> 6] >> (slot & 63) & 1 == 1
+                text, first, windows, minimiser = (v[twice & (often == common)] for v in found.values())
+                strings, last = [], -1
+                for of, at, size in zip(text.tolist(), first.tolist(), windows.tolist(), strict=True):
+                    if of != last:
+                        words, last = rows[start + of].split(), of
+                    strings.append(b" ".join(words[at : at + size + window - 1]))
+                own = [batch.column(name).take(pa.array(text + start)) for name in KEY]
+                numbers = [pa.array(v.astype(np.int64)) for v in (first, windows, minimiser)]
+                words = pa.array(strings, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*own, *numbers, words], names=list(columns))
+
+    return texts.select(*KEY, "text").mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def unpacked(strings: DataFrame, window: int) -> DataFrame:
-    """The windows in packed strings, each as two hashes beside its minimiser.
-
-    A window of a text with copies counts twice.
-    """
+    """The windows in packed strings, each as two hashes beside its minimiser."""
     content = F.slice("words", F.col("offset") + 1, window)
     return (
         strings.withColumn("words", F.split("packed", " "))
         .select("*", F.explode(F.expr("sequence(0, int(windows) - 1)")).alias("offset"))
         .select(
             *KEY,
-            "copied",
             "minimiser",
             (F.col("first") + F.col("offset")).cast("int").alias("start"),
-            F.when(F.col("copied"), 2).otherwise(1).alias("weight"),
             F.xxhash64(content).alias("h1"),
             F.xxhash64(F.lit(1), content).alias("h2"),
         )
@@ -171,32 +176,18 @@ def unpacked(strings: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``copied, starts`` beside the ``KEY`` of each text that holds repeated windows.
-
-    A text with copies has only repeated windows; its ``starts`` are null.
-    """
-    # Equal texts are found by two hashes and their length; one of them is searched for all.
-    same = ["text_hash", "text_hash_2", "length"]
-    rows = texts.select(*KEY, F.xxhash64(F.lit(1), "text").alias("text_hash_2"), F.octet_length("text").alias("length"))
-    groups = rows.groupBy(*same).agg(F.min("id_hash").alias("leader"), F.count("*").alias("copies"))
-    groups = groups.where("copies > 1").checkpoint()
-    copied = rows.join(groups, same).select(*KEY, (F.col("leader") == F.col("id_hash")).alias("leads")).distinct().checkpoint()
-
-    found = bucketed(texts, window)
-    times = found.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1").checkpoint()
-    spans = found.join(times, "minimiser").join(copied, KEY, "left").where("leads is null or leads")
-    spans = spans.withColumn("copied", F.col("leads").isNotNull())
-
+    """``starts`` of the repeated windows beside the ``KEY`` of each text that has some."""
+    met = texts.sparkSession.sparkContext.broadcast(met_minimisers(texts, window))
     content = ["minimiser", "h1", "h2"]
-    rare = packed(texts, spans.where(F.col("times") <= COMMON), window).repartition("minimiser")
-    met = F.sum("weight").over(Window.partitionBy(*content))
-    rare = unpacked(rare, window).withColumn("met", met).where("met > 1").select(*KEY, "copied", "start")
-    common = unpacked(packed(texts, spans.where(F.col("times") > COMMON), window), window)
-    often = common.groupBy(*content).agg(F.sum("weight").alias("met")).where("met > 1").checkpoint()
-    common = common.join(often, content, "left_semi").select(*KEY, "copied", "start")
 
-    starts = rare.union(common).where("not copied").groupBy(*KEY, "copied").agg(F.collect_set("start").alias("starts"))
-    return starts.unionByName(copied.select(*KEY, F.lit(True).alias("copied")), allowMissingColumns=True)
+    rare = unpacked(packed(texts, met, False, window).repartition("minimiser"), window)
+    rare = rare.withColumn("times", F.count("*").over(Window.partitionBy(*content))).where("times > 1")
+    common = unpacked(packed(texts, met, True, window), window)
+    often = common.groupBy(*content).agg(F.count("*").alias("times")).where("times > 1").checkpoint()
+    common = common.join(often, content, "left_semi")
+
+    found = rare.select(*KEY, "start").union(common.select(*KEY, "start"))
+    return found.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
 
 
 def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -206,14 +197,12 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     """
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, copied: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         out = []
-        for text, whole, at in zip(texts, copied, starts, strict=True):
+        for text, at in zip(texts, starts, strict=True):
             words = text.encode().split()
             n = len(words)
-            if whole is True and n >= window:
-                words = []
-            elif at is not None:
+            if at is not None:
                 change = np.zeros(n + 1, np.int64)
                 np.add.at(change, at, 1)
                 np.add.at(change, np.asarray(at) + window, -1)
@@ -225,7 +214,7 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     texts = texts.select("*", F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
     # A window has at least one byte for each word and each gap.
     found = repeated_windows(texts.where(F.octet_length("text") >= 2 * window - 1), window)
-    return texts.join(found, KEY, "left").select("doc_id", cut("text", "copied", "starts").alias("cut")).select("doc_id", "cut.*")
+    return texts.join(found, KEY, "left").select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
 
 
 def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
