@@ -27,7 +27,7 @@ from farebox.plans.trips import (
     stage_window,
 )
 from farebox.sinks.tables import (
-    WindowReplaceInterrupted,
+    prepare_time_window,
     read_day_table,
     replace_date_window,
     replace_time_window,
@@ -97,10 +97,8 @@ def resume_interrupted_refresh_job(spark: SparkSession, data_dir: str) -> DataFr
     replace_time_window(stage_trips(start_rows, lk, common.SPAN_START, common.SPAN_END),
                         wh.staged, common.SPAN_START, common.SPAN_END)
     start, end = dt.datetime(2024, 3, 10, 6), dt.datetime(2024, 3, 20, 18)
-    try:
-        stage_window(raw, lk, wh, start, end, stop_after_days=4)
-    except WindowReplaceInterrupted:
-        pass
+    stopped = prepare_time_window(stage_trips(raw, lk, start, end), wh.staged, start, end)
+    stopped.publish(stopped.days[:4])
     stage_window(raw, lk, wh, start, end)
     return read_day_table(spark, wh.staged)
 

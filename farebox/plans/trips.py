@@ -91,16 +91,13 @@ def stage_window(
     wh: TripWarehouse,
     start: Moment,
     end: Moment,
-    *,
-    stop_after_days: int | None = None,
 ) -> tuple[WindowReplacement, DataFrame]:
     """Replace the staged rows with pickup in ``[start, end)``, then check the
     whole staged table.  Returns the replacement summary and check results."""
     spark = raw.sparkSession
     fresh = stage_trips(raw, lookups, start, end)
-    done = replace_time_window(fresh, wh.staged, start, end, stop_after_days=stop_after_days)
-    checks = check_incrementally(spark, wh.staged, suites.staging_checks(),
-                                 done.written_days + done.removed_days)
+    done = replace_time_window(fresh, wh.staged, start, end)
+    checks = check_incrementally(spark, wh.staged, suites.staging_checks())
     return done, checks
 
 
@@ -124,7 +121,7 @@ def report_window(
     first, last_excl = widen_to_days(start, end)
     fresh = build(staged_days(spark, wh, first, last_excl))
     done = replace_date_window(fresh, wh.report(name), first, last_excl)
-    results = check_incrementally(spark, wh.report(name), checks(), done.written_days + done.removed_days)
+    results = check_incrementally(spark, wh.report(name), checks())
     return done, results
 
 
@@ -188,7 +185,6 @@ def rebuild_all(
     result = RefreshResult()
     full_refresh(stage_trips(raw, lookups, earliest, end), wh.staged)
     staged = read_day_table(spark, wh.staged)
-    # Every day was rewritten, so every day is counted again.
     result.checks.append(with_table_name(check_incrementally(spark, wh.staged, suites.staging_checks()), "staged"))
     for name, (build, _, checks) in REPORT_BUILDERS.items():
         full_refresh(build(staged), wh.report(name))

@@ -1,31 +1,20 @@
 """Table sinks: replace, append, and replace one time or date window.
 
-Tables are Parquet folders.  Windowed tables are partitioned by day, so a
-window replacement rewrites only the days it touches:
+Tables are Parquet folders.  Windowed tables are partitioned by day, so a window
+replacement rewrites only the days it touches.  A day that the window covers in part
+keeps its rows outside the window: they join the new rows before the day is written.
 
-1. New rows whose key is NULL or outside the window are rejected.
-2. For a day only partly covered by the window (a boundary day), the table's
-   rows of that day outside the window are saved to a pending folder next to
-   the table before anything is overwritten.
-3. New rows plus the saved boundary rows overwrite their days through
-   Spark's dynamic partition overwrite; other days are untouched.
-4. Window days that now have no rows are removed.
-
-If a run stops part-way, the pending folder still holds the boundary days'
-old rows; the next run of the same window takes them from there instead of
-from the half-written table, so a rerun ends as if the first run had
-completed once.  This assumes one writer per table.
+Replacements go through a journal (``farebox.sinks.journal``): a run that stops at any step
+is completed or has changed nothing when the next one begins, whatever its window.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox import storage
 from farebox.functions.datetimes import (
@@ -35,92 +24,24 @@ from farebox.functions.datetimes import (
     in_time_window,
     widen_to_days,
 )
+from farebox.sinks.journal import DayReplacement, complete_replacements, prepare
+from farebox.sinks.layout import DayPartitionedTable, by_day, day_layout, read_day_table
 
-
-class WindowReplaceInterrupted(RuntimeError):
-    """Raised when a replacement is deliberately stopped part-way."""
-
-
-@dataclass(frozen=True)
-class DayPartitionedTable:
-    """A Parquet table partitioned by a day column.
-
-    ``schema`` lists the data columns in output order.  The day column is
-    ``partition_column``; when it is not one of the data columns it is derived
-    from ``time_column`` and dropped when the table is read back.
-
-    ``small_days`` marks tables whose rows per day are bounded by a fixed
-    number of group keys (the reports); their days are spread over write tasks
-    by hash.  Other tables (staged trips, whose days grow with the data) are
-    written through a rebalance that splits large days.
-    """
-
-    path: str
-    schema: T.StructType
-    partition_column: str
-    time_column: str | None = None
-    small_days: bool = False
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        names = self.schema.fieldNames()
-        if self.partition_column in names:
-            fields = [f for f in self.schema.fields if f.name != self.partition_column]
-            fields.append(self.schema[self.partition_column])
-        else:
-            fields = list(self.schema.fields) + [T.StructField(self.partition_column, T.DateType())]
-        return T.StructType(fields)
-
-    def day(self) -> Column:
-        if self.partition_column in self.schema.fieldNames():
-            return F.col(self.partition_column)
-        return F.to_date(F.col(self.time_column))
-
-    def with_day(self, df: DataFrame) -> DataFrame:
-        return df.select(
-            *[F.col(f.name) for f in self.schema.fields if f.name != self.partition_column],
-            self.day().alias(self.partition_column),
-        )
-
-    def pending_root(self) -> str:
-        return self.path.rstrip("/") + ".pending"
-
-
-def read_day_table(spark: SparkSession, table: DayPartitionedTable) -> DataFrame:
-    """The table's rows with its data columns in order (empty if absent)."""
-    stored = storage.read_parquet_or_empty(spark, table.path, table.stored_schema)
-    return stored.select(*table.schema.fieldNames())
-
-
-def _day_layout(df: DataFrame, day_column: str, small_days: bool = False) -> DataFrame:
-    """Group rows by day before a partitioned write, so each day is written as
-    a few files rather than one per task.
-
-    Large tables use the rebalance hint: adaptive execution splits a large day
-    over several tasks and merges small ones, with no sampling pass and no day
-    forced into one task.  Tables with small, bounded days are hashed by day
-    over the shuffle partitions, which writes their many small days in
-    parallel instead of merging them into one task.
-    """
-    if small_days:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(max(n, 1), day_column)
-    return df.hint("rebalance", day_column)
+__all__ = ["DayPartitionedTable", "read_day_table"]
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """The result becomes the whole table; nothing of the old contents survives."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = _day_layout(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+        writer = day_layout(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
 
 
 def full_refresh(df: DataFrame, table: DayPartitionedTable) -> None:
     """Rebuild a day-partitioned table from scratch, days outside the new
     range included."""
-    laid_out = _day_layout(table.with_day(df), table.partition_column, table.small_days)
-    laid_out.write.mode("overwrite").partitionBy(table.partition_column).parquet(table.path)
+    by_day(table.with_day(df), table).write.mode("overwrite").partitionBy(table.partition_column).parquet(table.path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -133,168 +54,73 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> N
 
 @dataclass
 class WindowReplacement:
-    """What a window replacement did."""
+    """What a window replacement did.
 
-    written_days: list[dt.date]
-    removed_days: list[dt.date]
-    resumed: bool
-
-
-def observed_days(seen: Observation, rows: DataFrame, column: str) -> list[dt.date]:
-    """Days a write observed (``collect_set`` named ``days``).
-
-    A write with no rows may deliver no metrics at all; the days are then
-    taken from the rows themselves, which is bounded by the window's days and
-    cheap because there are none or few.
+    ``completed`` counts replacements of stopped runs that were carried out first.
     """
-    try:
-        return sorted(seen.get.get("days") or [])
-    except Exception:
-        return sorted(r[0] for r in rows.select(column).distinct().collect())
-
 
-def _window_id(start: dt.datetime, end: dt.datetime) -> str:
-    return f"{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}"
-
-
-def _resumable_keep_dir(spark: SparkSession, root: str) -> str | None:
-    """The oldest complete, unconsumed boundary-row copy of an earlier run."""
-    for name in sorted(storage.list_children(spark, root)):
-        candidate = f"{root}/{name}"
-        if storage.exists(spark, f"{candidate}/_SUCCESS") and not storage.exists(
-            spark, f"{candidate}/_CONSUMED"
-        ):
-            return candidate
-    return None
+    written_days: list[dt.date]
+    removed_days: list[dt.date]
+    completed: int = 0
 
 
-def _publish(
-    spark: SparkSession,
-    rows: DataFrame,
-    table: DayPartitionedTable,
-    window_days: list[dt.date],
-    stop_after_days: int | None,
-) -> WindowReplacement:
-    part = table.partition_column
-    if stop_after_days is not None:
-        # Simulate a run that stops part-way: write only the first days.
-        first = sorted(window_days)[:stop_after_days]
-        rows = rows.where(F.col(part).isin(first))
-    # The days actually written are gathered while writing (bounded by the
-    # window's day count), so the rows are computed exactly once.
-    seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
-    observed = rows.observe(seen, F.collect_set(F.col(part)).alias("days"))
-    (
-        _day_layout(observed, part, table.small_days)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(table.path)
-    )
-    present = observed_days(seen, rows, part)
-    if stop_after_days is not None:
-        raise WindowReplaceInterrupted(f"stopped after writing {len(present)} days")
-    # One listing of the table's day folders, then delete the window's days
-    # that received no rows.
-    existing = set(storage.list_children(spark, table.path))
-    removed = []
-    for day in window_days:
-        if day in present or f"{part}={day}" not in existing:
-            continue
-        storage.delete(spark, storage.partition_dir(table.path, part, day))
-        removed.append(day)
-    return WindowReplacement(written_days=present, removed_days=removed, resumed=False)
+def _carry_out(entry: DayReplacement, completed: int) -> WindowReplacement:
+    written = entry.written_days
+    removed = entry.publish()
+    entry.finish()
+    # The entry was made in this run and is no longer needed.
+    storage.delete(entry.spark, entry.folder)
+    return WindowReplacement(written, removed, completed)
 
 
-def replace_time_window(
-    new_rows: DataFrame,
-    table: DayPartitionedTable,
-    start: Moment,
-    end: Moment,
-    *,
-    stop_after_days: int | None = None,
-) -> WindowReplacement:
-    """Replace the rows whose ``table.time_column`` lies in ``[start, end)``.
+def prepare_time_window(new_rows: DataFrame, table: DayPartitionedTable, start: Moment, end: Moment) -> DayReplacement:
+    """Records the replacement of the rows whose ``table.time_column`` lies in ``[start, end)``.
 
-    Exactly the window is deleted: rows of boundary days outside it survive.
-    New rows outside the window or with a NULL time are rejected.
-    ``stop_after_days`` stops the run after writing that many days, leaving
-    the table as an interrupted run would (used to exercise recovery).
-    ``new_rows`` must not read the target table itself; materialise such a
-    result first (as the streaming upsert does).
+    Exactly the window is replaced: rows of boundary days outside it survive.  New rows
+    outside the window or with a NULL time are rejected.
     """
-    spark = new_rows.sparkSession
     s, e = as_datetime(start), as_datetime(end)
+    rows = table.with_day(new_rows.where(in_time_window(table.time_column, s, e)))
     days = days_covering(s, e)
-    ts = table.time_column
-    new = table.with_day(new_rows.where(in_time_window(ts, s, e)))
-    boundary = [d for d in days if (d == s.date() and s.time() != dt.time(0)) or (
-        d == e.date() and e.time() != dt.time(0))]
-    if not days:
-        return WindowReplacement([], [], False)
+    partial = [moment.date() for moment in (s, e) if moment.time() != dt.time(0) and moment.date() in days]
+    if partial:
+        stored = storage.read_parquet_or_empty(new_rows.sparkSession, table.path, table.stored_schema)
+        outside = F.col(table.partition_column).isin(partial) & ~in_time_window(table.time_column, s, e)
+        rows = rows.unionByName(stored.where(outside))
+    return prepare(rows, table, days)
 
-    keep_root = f"{table.pending_root()}/{_window_id(s, e)}"
-    keep_dir, resumed, made_here = None, False, False
-    if boundary:
-        keep_dir = _resumable_keep_dir(spark, keep_root)
-        resumed = keep_dir is not None
-        if keep_dir is None:
-            keep_dir = f"{keep_root}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-            old = storage.read_parquet_or_empty(spark, table.path, table.stored_schema)
-            outside = old.where(
-                F.col(table.partition_column).isin(boundary) & ~in_time_window(ts, s, e)
-            )
-            outside.write.mode("errorifexists").parquet(keep_dir)
-            made_here = True
-        kept = spark.read.schema(table.stored_schema).parquet(keep_dir)
-        rows = new.unionByName(kept)
-    else:
-        rows = new
 
-    result = _publish(spark, rows, table, days, stop_after_days)
-    result.resumed = resumed
-    if keep_dir is not None:
-        if made_here:
-            storage.delete(spark, keep_dir)
-        else:
-            storage.touch(spark, f"{keep_dir}/_CONSUMED")
-    return result
+def replace_time_window(
+    new_rows: DataFrame, table: DayPartitionedTable, start: Moment, end: Moment
+) -> WindowReplacement:
+    """Replace the rows whose ``table.time_column`` lies in ``[start, end)``; see ``prepare_time_window``."""
+    completed = complete_replacements(new_rows.sparkSession, table)
+    if not days_covering(as_datetime(start), as_datetime(end)):
+        return WindowReplacement([], [], completed)
+    return _carry_out(prepare_time_window(new_rows, table, start, end), completed)
 
 
 def replace_date_window(
-    new_rows: DataFrame,
-    table: DayPartitionedTable,
-    start: Moment,
-    end: Moment,
-    *,
-    stop_after_days: int | None = None,
+    new_rows: DataFrame, table: DayPartitionedTable, start: Moment, end: Moment
 ) -> WindowReplacement:
     """Replace the days of ``[start, end)`` in a table partitioned by a date.
 
     A part-day window is widened to whole days, so a stored day always covers
-    the whole day.  Window days without new rows are removed.
+    the whole day.  Window days without new rows are emptied.
     """
     first, last_excl = widen_to_days(start, end)
-    if last_excl <= first:
-        return WindowReplacement([], [], False)
-    days = days_covering(first, last_excl)
-    day = table.day()
-    new = table.with_day(
-        new_rows.where((day >= F.lit(first)) & (day < F.lit(last_excl)))
-    )
-    return _publish(new_rows.sparkSession, new, table, days, stop_after_days)
+    days = days_covering(first, last_excl) if first < last_excl else []
+    return replace_days(new_rows, table, days)
 
 
-def replace_days(
-    rows: DataFrame,
-    table: DayPartitionedTable,
-    days: list[dt.date],
-    *,
-    stop_after_days: int | None = None,
-) -> WindowReplacement:
-    """Replace exactly the listed days; rows of other days are rejected and
-    listed days without rows are removed."""
+def replace_days(rows: DataFrame, table: DayPartitionedTable, days: list[dt.date] | None = None) -> WindowReplacement:
+    """Replace exactly the listed days, or those that ``rows`` holds.
+
+    Rows of other days are rejected and listed days without rows are emptied.
+    """
+    completed = complete_replacements(rows.sparkSession, table)
+    if days is None:
+        return _carry_out(prepare(table.with_day(rows), table), completed)
     if not days:
-        return WindowReplacement([], [], False)
-    new = table.with_day(rows.where(table.day().isin(list(days))))
-    return _publish(rows.sparkSession, new, table, sorted(days), stop_after_days)
+        return WindowReplacement([], [], completed)
+    return _carry_out(prepare(table.with_day(rows.where(table.day().isin(list(days)))), table, days), completed)

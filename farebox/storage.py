@@ -84,6 +84,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that is either whole or absent."""
+    fs, p = _jvm_path(spark, f"{path}.part")
+    out = fs.create(p, True)
+    out.write(text.encode())
+    out.close()
+    fs.rename(p, _jvm_path(spark, path)[1])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _jvm_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def partition_dir(table_path: str, column: str, value: dt.date | str) -> str:
     return f"{table_path.rstrip('/')}/{column}={value}"
 

@@ -16,10 +16,10 @@ nothing; the stream's checkpoint records which files were already taken.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,8 @@ from farebox.operators.reports import trips_report
 from farebox.operators.staging import staged_columns
 from farebox.plans.trips import TripWarehouse
 from farebox.schema import RAW_COLUMNS, RAW_SCHEMA
-from farebox.sinks.tables import DayPartitionedTable, observed_days, read_day_table, replace_days
+from farebox.sinks.journal import complete_replacements
+from farebox.sinks.tables import DayPartitionedTable, replace_days
 
 
 def winners_table(wh: TripWarehouse) -> DayPartitionedTable:
@@ -52,8 +53,10 @@ class StagingUpsert:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = keep_latest(valid_trips(in_window(batch, "pickup_datetime", self.start, self.end)))
         winners = winners_table(self.wh)
+        # A batch comes again after a stop; its merge must not start from half-replaced days.
+        complete_replacements(spark, winners)
+        candidates = keep_latest(valid_trips(in_window(batch, "pickup_datetime", self.start, self.end)))
         # Stored winners of the days the batch touches.  The day list is
         # bounded by the window's day count, so it is broadcast, and the
         # semi-join on the partition column prunes the other days' files.
@@ -62,27 +65,19 @@ class StagingUpsert:
             F.broadcast(touched), winners.partition_column, "left_semi"
         )
         merged = keep_latest(stored.select(*RAW_COLUMNS).unionByName(candidates.select(*RAW_COLUMNS)))
-        # Materialise the merge before the winners table is overwritten, since
-        # the merge reads the very days it replaces; the days are gathered
-        # while writing.
-        scratch = f"{winners.pending_root()}/epoch-{epoch_id}"
-        seen = Observation(f"batch_days_{epoch_id}_{uuid.uuid4().hex[:8]}")
-        (
-            winners.with_day(merged)
-            .observe(seen, F.collect_set(F.col(winners.partition_column)).alias("days"))
-            .write.mode("overwrite").partitionBy(winners.partition_column).parquet(scratch)
-        )
-        days = observed_days(seen, winners.with_day(merged), winners.partition_column)
+        days = replace_days(merged, winners).written_days
         if not days:
-            storage.delete(spark, scratch)
             return
-        fresh = spark.read.schema(winners.stored_schema).parquet(scratch).select(*RAW_COLUMNS)
-        replace_days(fresh, winners, days)
+        fresh = days_of(spark, winners, days)
         replace_days(staged_columns(enrich(fresh, self.lookups)), self.wh.staged, days)
         if self.update_report:
-            staged_days = read_day_table(spark, self.wh.staged).where(F.to_date("pickup_datetime").isin(days))
-            replace_days(trips_report(staged_days), self.wh.report("trips_report"), days)
-        storage.delete(spark, scratch)
+            replace_days(trips_report(days_of(spark, self.wh.staged, days)), self.wh.report("trips_report"), days)
+
+
+def days_of(spark: SparkSession, table: DayPartitionedTable, days: list[dt.date]) -> DataFrame:
+    """The rows of some days, read from their folders only."""
+    stored = storage.read_parquet_or_empty(spark, table.path, table.stored_schema)
+    return stored.where(F.col(table.partition_column).isin(days)).select(*table.schema.fieldNames())
 
 
 def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:

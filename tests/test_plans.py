@@ -11,7 +11,7 @@ from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common
 from farebox.operators import reports as rpt
 from farebox.plans.trips import TripWarehouse
-from farebox.sinks.tables import WindowReplaceInterrupted, read_day_table, replace_time_window
+from farebox.sinks.tables import prepare_time_window, read_day_table, replace_time_window
 from farebox.operators.staging import stage_trips
 from tests.frames import assert_same_rows
 
@@ -78,18 +78,15 @@ def test_interrupted_window_is_partial_then_repaired(spark, sf001):
     wh = TripWarehouse(tempfile.mkdtemp(prefix="farebox-resume-"))
     replace_time_window(old, wh.staged, common.SPAN_START, common.SPAN_END)
     fresh = stage_trips(raw, lk, start, end)
-    try:
-        replace_time_window(fresh, wh.staged, start, end, stop_after_days=3)
-        raise AssertionError("the replacement should have stopped")
-    except WindowReplaceInterrupted:
-        pass
+    stopped = prepare_time_window(fresh, wh.staged, start, end)
+    stopped.publish(stopped.days[:3])
     s, e = ts_literal(start), ts_literal(end)
     outside = old.where(~((F.col("pickup_datetime") >= s) & (F.col("pickup_datetime") < e)))
     expected = outside.unionByName(fresh).toPandas()
     partial = read_day_table(spark, wh.staged).toPandas()
     assert len(partial) != len(expected) or not partial.equals(expected)
     done = replace_time_window(fresh, wh.staged, start, end)
-    assert done.resumed
+    assert done.completed == 1
     assert_same_rows(read_day_table(spark, wh.staged), expected)
     replace_time_window(fresh, wh.staged, start, end)
     assert_same_rows(read_day_table(spark, wh.staged), expected)
@@ -104,26 +101,26 @@ def test_incremental_checks_equal_a_full_scan(spark, sf001):
     raw, lk = common.raw(spark, sf001), common.lookups(spark, sf001)
     wh = TripWarehouse(tempfile.mkdtemp(prefix="farebox-incr-"))
 
-    def same(table, checks, touched=None):
-        got = check_incrementally(spark, table, checks, touched).toPandas()
+    def same(table, checks):
+        got = check_incrementally(spark, table, checks).toPandas()
         assert_same_rows(run_checks(read_day_table(spark, table), checks), got)
 
     early = raw.where(F.col("extracted_at") < ts_literal(dt.datetime(2024, 2, 1)))
     done = replace_time_window(stage_trips(early, lk, common.SPAN_START, common.SPAN_END),
                                wh.staged, common.SPAN_START, common.SPAN_END)
-    same(wh.staged, staging_checks(), done.written_days)
+    same(wh.staged, staging_checks())
     a, b = dt.datetime(2024, 1, 20, 6), dt.datetime(2024, 2, 10)
     done = replace_time_window(stage_trips(raw, lk, a, b), wh.staged, a, b)
-    same(wh.staged, staging_checks(), done.written_days + done.removed_days)
+    same(wh.staged, staging_checks())
     # A window whose new rows leave two whole days empty.
     c, d = dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 7)
     done = replace_time_window(stage_trips(raw.where(F.lit(False)), lk, c, d), wh.staged, c, d)
     assert len(done.removed_days) == 2
-    same(wh.staged, staging_checks(), done.removed_days)
+    same(wh.staged, staging_checks())
     # A narrower rebuild drops days the counts still hold.
     full_refresh(stage_trips(raw, lk, dt.datetime(2024, 5, 1), common.SPAN_END), wh.staged)
     same(wh.staged, staging_checks())
     report = wh.report("trips_report")
     done = replace_date_window(rpt.trips_report(read_day_table(spark, wh.staged)), report,
                                common.SPAN_START, common.SPAN_END)
-    same(report, trips_report_checks(), done.written_days + done.removed_days)
+    same(report, trips_report_checks())
