@@ -23,12 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.datetimes import Moment, ts_literal
 from farebox.operators.enrich import Lookups
 from farebox.plans.ingest import DEFAULT_TAXI_TYPES, ingest_trips
-from farebox.plans.trips import RefreshResult, TripWarehouse, has_failures, read_raw, refresh_downstream
+from farebox.plans.trips import (
+    RefreshResult,
+    TripWarehouse,
+    has_failures,
+    read_raw,
+    refresh_downstream,
+    unharmed_windows,
+)
 from farebox.quality import suites
 from farebox.quality.checks import run_checks, with_table_name
 from farebox.schema import PAYMENT_SCHEMA, RATE_CODE_SCHEMA, ZONE_SCHEMA
 from farebox.sinks.tables import append_table, replace_table
-from farebox.sources.monthly import scan_monthly_files
+from farebox.sources.monthly import MonthlyScan, scan_monthly_files
 from farebox.sources.seeds import load_seed
 
 SEEDS = {
@@ -97,14 +104,44 @@ def _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, st
         result.stopped_after = "seeds"
         return result
     scan = scan_monthly_files(spark, sources_uri, taxi_types, start, end)
-    ingested = ingest_trips(spark, scan, wh.raw_path, run_time)
-    if not ingested.written:
+    return refresh_from_scan(
+        spark, scan, lookups, wh, start, end, run_time, stop_on_check_failure=stop_on_check_failure, result=result
+    )
+
+
+def refresh_from_scan(
+    spark: SparkSession,
+    scan: MonthlyScan,
+    lookups: Lookups,
+    wh: TripWarehouse,
+    start: Moment,
+    end: Moment,
+    run_time: Moment,
+    *,
+    stop_on_check_failure: bool = True,
+    result: RefreshResult | None = None,
+) -> RefreshResult:
+    """Replace the raw table by the scanned files and refresh the months they cover.
+
+    A month of which some file is empty or unreadable keeps its stored trips and reports: the
+    raw rows of its other files would replace them by less.  Missing files hold nothing back,
+    since not every type has a file for every month.
+    """
+    result = result or RefreshResult()
+    result.skipped_files = scan.skipped_files
+    if not ingest_trips(spark, scan, wh.raw_path, run_time).written:
         result.stopped_after = "raw"
         return result
-    return refresh_downstream(
-        read_raw(spark, wh), lookups, wh, start, end,
-        stop_on_check_failure=stop_on_check_failure, result=result,
-    )
+    before = list(result.checks)
+    for s, e in unharmed_windows(start, end, scan.harmed_months):
+        # Each refresh checks whole tables, so the last one's results hold for all.
+        result.checks = list(before)
+        refresh_downstream(
+            read_raw(spark, wh), lookups, wh, s, e, stop_on_check_failure=stop_on_check_failure, result=result
+        )
+        if result.stopped_after:
+            break
+    return result
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -126,6 +163,8 @@ def main(argv: list[str] | None = None) -> int:
         stop_on_check_failure=not args.keep_going,
     )
     result.check_table(spark).show(100, truncate=False)
+    for path, status in result.skipped_files:
+        print(f"{status}: {path}", file=sys.stderr)
     if result.stopped_after:
         print(f"stopped after {result.stopped_after}", file=sys.stderr)
         return 1

@@ -132,10 +132,11 @@ def has_failures(results: DataFrame) -> bool:
 
 @dataclass
 class RefreshResult:
-    """Outcome of an end-to-end run: every check result and where it stopped."""
+    """Outcome of an end-to-end run: every check result, source files left out and where it stopped."""
 
     checks: list[DataFrame] = field(default_factory=list)
     stopped_after: str | None = None
+    skipped_files: list[tuple[str, str]] = field(default_factory=list)
 
     def check_table(self, spark: SparkSession) -> DataFrame:
         out = None
@@ -205,6 +206,18 @@ def month_windows(start: Moment, end: Moment) -> list[tuple[dt.datetime, dt.date
     return out
 
 
+def unharmed_windows(start: Moment, end: Moment, harmed: set[tuple[int, int]]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """``[start, end)`` without the harmed months, in as few windows as possible."""
+    out = []
+    for s, e in month_windows(start, end):
+        if (s.year, s.month) in harmed:
+            continue
+        if out and out[-1][1] == s:
+            s = out.pop()[0]
+        out.append((s, e))
+    return out
+
+
 def backfill_by_month(
     raw: DataFrame, lookups: Lookups, wh: TripWarehouse, start: Moment, end: Moment
 ) -> list[WindowReplacement]:

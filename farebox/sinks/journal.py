@@ -77,7 +77,7 @@ def prepare(rows: DataFrame, table: DayPartitionedTable, days: list[dt.date] | N
     by_day(rows, table).write.partitionBy(table.partition_column).parquet(f"{folder}/rows")
     if days is None:
         days = stored_days(spark, f"{folder}/rows", table.partition_column)
-    storage.write_text(spark, f"{folder}/{INTENT}", json.dumps([day.isoformat() for day in days]))
+    storage.write_file(spark, f"{folder}/{INTENT}", json.dumps([day.isoformat() for day in days]).encode())
     return DayReplacement(spark, table, folder, sorted(days))
 
 
@@ -88,7 +88,7 @@ def complete_replacements(spark: SparkSession, table: DayPartitionedTable) -> in
         folder = f"{journal_root(table)}/{name}"
         if storage.exists(spark, f"{folder}/{DONE}") or not storage.exists(spark, f"{folder}/{INTENT}"):
             continue
-        days = json.loads(storage.read_text(spark, f"{folder}/{INTENT}"))
+        days = json.loads(storage.read_file(spark, f"{folder}/{INTENT}"))
         entry = DayReplacement(spark, table, folder, [dt.date.fromisoformat(day) for day in days])
         entry.publish()
         entry.finish()

@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,18 +32,64 @@ from farebox.storage import exists
 log = logging.getLogger(__name__)
 
 
+#: What can be wrong with an expected file.
+MISSING, EMPTY, UNREADABLE = "missing", "empty", "unreadable"
+
+
 @dataclass
 class MonthlyScan:
-    """Scans found for a run: one DataFrame per (taxi type, physical schema)."""
+    """Scans found for a run: one DataFrame per (taxi type, physical schema).
+
+    ``rows`` holds the row count of each verified file.
+    """
 
     parts: list[tuple[str, DataFrame]] = field(default_factory=list)
     read_files: list[str] = field(default_factory=list)
     skipped_files: list[tuple[str, str]] = field(default_factory=list)
+    rows: dict[str, int] = field(default_factory=dict)
 
     @property
     def empty(self) -> bool:
         return not self.parts
 
+    def skip(self, path: str, status: str) -> None:
+        self.skipped_files.append((path, status))
+        log.log(logging.INFO if status == MISSING else logging.WARNING, "skipping %s: %s", path, status)
+
+    @property
+    def harmed_months(self) -> set[tuple[int, int]]:
+        """Year and month of files that exist but gave no rows.
+
+        What is stored of such a month must not be replaced by the rest of its files.
+        """
+        names = (path for path, status in self.skipped_files if status in (EMPTY, UNREADABLE))
+        found = (re.search(r"_(\d{4})-(\d\d)\.parquet$", name) for name in names)
+        return {(int(m[1]), int(m[2])) for m in found if m}
+
+
+def rows_by_file(files: DataFrame, *measures: Column) -> dict[str, int]:
+    """Rows that a scan yields from each of its files; it reads the columns that ``measures`` need."""
+    counted = files.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count("*").alias("rows"), *measures)
+    return {r["file"]: r["rows"] for r in counted.collect()}
+
+
+def verified_files(spark: SparkSession, schema: T.StructType, paths: list[str]) -> dict[str, int | None]:
+    """Row count of each file, or None if it can't be decoded to its end.
+
+    A footer tells how many rows a file should have.  All pages are then decoded, with
+    their checksums, by a scan that leaves a file at its first damage: a damaged file yields
+    fewer rows.  Two distributed passes cover all files; one row a file comes back.
+    """
+    expected = rows_by_file(spark.read.schema(schema).parquet(*paths))
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", True).option("parquet.page.verify-checksum.enabled", True)
+    content = F.xxhash64(*(F.col(f"`{name}`") for name in schema.names))
+    decoded = rows_by_file(reader.parquet(*paths), F.bit_xor(content).alias("content"))
+    names = {path: path.rsplit("/", 1)[1] for path in paths}
+    return {
+        path: expected.get(name, 0) if expected.get(name, 0) == decoded.get(name, 0) else None
+        for path, name in names.items()
+    }
+
 
 def scan_monthly_files(
     spark: SparkSession,
@@ -51,31 +100,37 @@ def scan_monthly_files(
 ) -> MonthlyScan:
     """Scan the run's monthly files under ``base_uri``.
 
-    Absent, empty and unreadable files are skipped and logged.  Files whose
-    footers agree on a schema are read together in one scan.
+    Absent, empty, cut-off and damaged files are named and left out as a whole.  Files
+    whose footers agree on a schema are read together in one scan.
     """
     scan = MonthlyScan()
     groups: dict[tuple[str, str], list[str]] = {}
     for taxi_type, name in month_manifest(taxi_types, start, end):
         path = f"{base_uri.rstrip('/')}/{name}"
         if not exists(spark, path):
-            scan.skipped_files.append((path, "missing"))
-            log.info("skipping %s: missing", path)
+            scan.skip(path, MISSING)
             continue
         try:
             schema = spark.read.parquet(path).schema
-        except Exception as exc:  # unreadable footer or not Parquet at all
-            scan.skipped_files.append((path, "unreadable"))
-            log.warning("skipping %s: %s", path, str(exc).splitlines()[0])
+        except (PySparkException, Py4JJavaError):  # unreadable footer or not Parquet at all
+            scan.skip(path, UNREADABLE)
             continue
         if not schema.fields:
-            scan.skipped_files.append((path, "empty"))
+            scan.skip(path, EMPTY)
             continue
         groups.setdefault((taxi_type, schema.json()), []).append(path)
-        scan.read_files.append(path)
     for (taxi_type, schema_json), paths in groups.items():
         schema = T.StructType.fromJson(json.loads(schema_json))
-        scan.parts.append((taxi_type, spark.read.schema(schema).parquet(*paths)))
+        whole = []
+        for path, rows in verified_files(spark, schema, paths).items():
+            if rows:
+                whole.append(path)
+                scan.rows[path] = rows
+            else:
+                scan.skip(path, UNREADABLE if rows is None else EMPTY)
+        if whole:
+            scan.read_files += whole
+            scan.parts.append((taxi_type, spark.read.schema(schema).parquet(*whole)))
     return scan
 
 

@@ -84,21 +84,21 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that is either whole or absent."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that is either whole or absent."""
     fs, p = _jvm_path(spark, f"{path}.part")
     out = fs.create(p, True)
-    out.write(text.encode())
+    out.write(content)
     out.close()
     fs.rename(p, _jvm_path(spark, path)[1])
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     fs, p = _jvm_path(spark, path)
     stream = fs.open(p)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

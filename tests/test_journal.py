@@ -40,7 +40,7 @@ def test_neighbouring_windows_keep_the_newest_rows(spark, table, monkeypatch, st
     replace_time_window(rows(spark, 1), table, HOURS[0], dt.datetime(2024, 3, 7))
     if step == "rows written":
         with monkeypatch.context() as patch:
-            patch.setattr(storage, "write_text", lambda *_: 1 / 0)
+            patch.setattr(storage, "write_file", lambda *_: 1 / 0)
             with pytest.raises(ZeroDivisionError):
                 prepare_time_window(rows(spark, 2), table, NOON[2], NOON[4])
     else:

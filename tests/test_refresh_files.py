@@ -66,3 +66,39 @@ def test_refresh_stops_when_no_file_is_read(spark, sf0001):
     result = refresh_from_files(spark, os.path.join(root, "trip-data"), seeds, f"{root}/warehouse",
                                 "2025-01-01", "2025-02-01")
     assert result.stopped_after == "raw"
+
+
+def test_bad_files_are_named_and_stored_months_survive(spark, sf0001, tmp_path):
+    sources = tmp_path / "trip-data"
+    sources.mkdir()
+    _land_files(sf0001, str(sources))
+    seeds = SeedFiles(*(os.path.join(sf0001, f"{n}.parquet") for n in ("payment_types", "rate_codes", "taxi_zones")))
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1)
+    wh = TripWarehouse(str(tmp_path / "warehouse"))
+
+    def refresh(when):
+        result = refresh_from_files(spark, str(sources), seeds, wh.root, start, end, run_time=when, stop_on_check_failure=False)
+        trips = read_day_table(spark, wh.staged).groupBy(F.month("pickup_datetime").alias("month")).count()
+        return dict(result.skipped_files), dict(trips.collect())
+
+    skipped, before = refresh(dt.datetime(2024, 7, 2))
+    assert {os.path.basename(p): s for p, s in skipped.items()} == {
+        "green_tripdata_2024-04.parquet": "missing", "green_tripdata_2024-07.parquet": "missing",
+        "yellow_tripdata_2024-07.parquet": "missing",
+    }
+    # Files deliberately emptied, cut off and overwritten in the middle.
+    empty, cut, damaged = (sources / f"{n}.parquet" for n in (
+        "yellow_tripdata_2024-02", "yellow_tripdata_2024-03", "green_tripdata_2024-05"))
+    pq.write_table(pq.read_table(empty).slice(0, 0), empty)
+    cut.write_bytes(cut.read_bytes()[: cut.stat().st_size // 2])
+    content = bytearray(damaged.read_bytes())
+    content[200 : len(content) // 3] = b"\xff" * (len(content) // 3 - 200)
+    damaged.write_bytes(content)
+    pq.write_table(pq.read_table(sources / "yellow_tripdata_2024-06.parquet").slice(0, 40), sources / "yellow_tripdata_2024-06.parquet")
+    skipped, after = refresh(dt.datetime(2024, 7, 3))
+    assert {skipped.get(str(f)) for f in (empty,)} == {"empty"}
+    assert skipped[str(cut)] == skipped[str(damaged)] == "unreadable"
+    assert {m: after[m] for m in (1, 2, 3, 4, 5)} == {m: before[m] for m in (1, 2, 3, 4, 5)}
+    assert after[6] < before[6]
+    raw = spark.read.parquet(wh.raw_path).where(F.month("pickup_datetime") == 5)
+    assert raw.where("taxi_type = 'green'").count() < 10 < raw.count()
