@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox import storage
 from farebox.functions.datetimes import Moment, ts_literal
 from farebox.operators.enrich import Lookups
 from farebox.plans.ingest import DEFAULT_TAXI_TYPES, ingest_trips
@@ -27,7 +28,10 @@ from farebox.plans.trips import (
     RefreshResult,
     TripWarehouse,
     has_failures,
+    current_warehouse,
+    new_generation,
     read_raw,
+    rebuild_all,
     refresh_downstream,
     unharmed_windows,
 )
@@ -83,20 +87,29 @@ def refresh_from_files(
     taxi_types=DEFAULT_TAXI_TYPES,
     run_time: Moment | None = None,
     stop_on_check_failure: bool = True,
+    full_refresh: bool = False,
 ) -> RefreshResult:
     """Run the whole window refresh; returns every check result and where it
     stopped, and appends the results with the run time to the warehouse's
     check_results table.  When no source file is read the raw table is left
-    alone and the run stops before staging."""
-    wh = TripWarehouse(warehouse_root)
+    alone and the run stops before staging.
+
+    A full refresh discards whatever the tables held: it builds all of them anew from the
+    files and puts them in use together at the end."""
+    if full_refresh:
+        wh, in_use = new_generation(warehouse_root)
+    else:
+        wh = current_warehouse(spark, warehouse_root)
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    result = _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure)
+    result = _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure, full_refresh)
     log = result.check_table(spark).select(ts_literal(run_time).alias("run_at"), "*")
     append_table(log, wh.check_results_path)
+    if full_refresh and not result.stopped_after:
+        storage.touch(spark, in_use)
     return result
 
 
-def _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure):
+def _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, stop_on_check_failure, full_refresh):
     result = RefreshResult()
     lookups, seed_checks = load_checked_seeds(spark, seeds, wh)
     result.checks.append(seed_checks)
@@ -105,7 +118,8 @@ def _refresh(spark, sources_uri, seeds, wh, start, end, taxi_types, run_time, st
         return result
     scan = scan_monthly_files(spark, sources_uri, taxi_types, start, end)
     return refresh_from_scan(
-        spark, scan, lookups, wh, start, end, run_time, stop_on_check_failure=stop_on_check_failure, result=result
+        spark, scan, lookups, wh, start, end, run_time,
+        stop_on_check_failure=stop_on_check_failure, full_refresh=full_refresh, result=result,
     )
 
 
@@ -119,19 +133,26 @@ def refresh_from_scan(
     run_time: Moment,
     *,
     stop_on_check_failure: bool = True,
+    full_refresh: bool = False,
     result: RefreshResult | None = None,
 ) -> RefreshResult:
     """Replace the raw table by the scanned files and refresh the months they cover.
 
     A month of which some file is empty or unreadable keeps its stored trips and reports: the
     raw rows of its other files would replace them by less.  Missing files hold nothing back,
-    since not every type has a file for every month.
+    since not every type has a file for every month.  A full refresh has nothing to keep.
     """
     result = result or RefreshResult()
     result.skipped_files = scan.skipped_files
     if not ingest_trips(spark, scan, wh.raw_path, run_time).written:
         result.stopped_after = "raw"
         return result
+    if full_refresh:
+        built = rebuild_all(read_raw(spark, wh), lookups, wh, start, end)
+        result.checks += built.checks
+        if stop_on_check_failure and any(map(has_failures, built.checks)):
+            result.stopped_after = "checks"
+        return result
     before = list(result.checks)
     for s, e in unharmed_windows(start, end, scan.harmed_months):
         # Each refresh checks whole tables, so the last one's results hold for all.
@@ -154,13 +175,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--end", required=True, help="window end (exclusive), e.g. 2024-04-01")
     parser.add_argument("--types", default=",".join(DEFAULT_TAXI_TYPES), help="comma-separated taxi types")
     parser.add_argument("--keep-going", action="store_true", help="do not stop on a failed check")
+    parser.add_argument("--full-refresh", action="store_true", help="discard all tables and build them from the files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("farebox-refresh").getOrCreate()
     result = refresh_from_files(
         spark, args.sources, SeedFiles.in_folder(args.seeds, args.seed_format), args.warehouse,
         args.start, args.end, taxi_types=[t for t in args.types.split(",") if t],
         run_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        stop_on_check_failure=not args.keep_going,
+        stop_on_check_failure=not args.keep_going, full_refresh=args.full_refresh,
     )
     result.check_table(spark).show(100, truncate=False)
     for path, status in result.skipped_files:

@@ -36,6 +36,7 @@ from farebox.sinks.tables import (
     replace_date_window,
     replace_time_window,
 )
+from farebox import storage
 from farebox.storage import read_parquet_or_empty
 
 REPORT_BUILDERS = {
@@ -69,12 +70,33 @@ class TripWarehouse:
     def seed_path(self, name: str) -> str:
         return self._p(name)
 
+    @property
+    def player_stats_path(self) -> str:
+        return self._p("player_stats")
+
     @property
     def check_results_path(self) -> str:
         """Every check result of every run, appended with the run time."""
         return self._p("check_results")
 
 
+def current_warehouse(spark: SparkSession, root: str) -> TripWarehouse:
+    """The warehouse that readers of ``root`` see: its newest complete generation.
+
+    A full refresh builds a generation of its own beside the tables in use and then names it
+    in ``generations``, so readers get all old or all new tables.  Without a full refresh the
+    tables lie in ``root`` itself.
+    """
+    names = storage.list_children(spark, f"{root.rstrip('/')}/generations")
+    return TripWarehouse(f"{root.rstrip('/')}/generation-{max(names)}" if names else root)
+
+
+def new_generation(root: str) -> tuple[TripWarehouse, str]:
+    """An empty warehouse beside the current one, and the file whose creation puts it in use."""
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    return TripWarehouse(f"{root.rstrip('/')}/generation-{stamp}"), f"{root.rstrip('/')}/generations/{stamp}"
+
+
 def read_raw(spark: SparkSession, wh: TripWarehouse) -> DataFrame:
     """The warehouse's raw trips (empty if none were ingested)."""
     return read_parquet_or_empty(spark, wh.raw_path, RAW_SCHEMA)

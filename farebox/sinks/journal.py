@@ -43,7 +43,8 @@ class DayReplacement:
     @property
     def written_days(self) -> list[dt.date]:
         """Days that have new rows, by the files written for them."""
-        return stored_days(self.spark, f"{self.folder}/rows", self.table.partition_column)
+        written = stored_days(self.spark, f"{self.folder}/rows", self.table.partition_column)
+        return [day for day in written if day in set(self.days)]
 
     def publish(self, days: list[dt.date] | None = None) -> list[dt.date]:
         """Overwrites the table's days, all or the given ones; returns those that lost all rows."""
@@ -67,18 +68,28 @@ class DayReplacement:
         storage.touch(self.spark, f"{self.folder}/{DONE}")
 
 
+def write_beside(rows: DataFrame, table: DayPartitionedTable) -> str:
+    """Writes complete new days beside the table; without an intent they change nothing."""
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = f"{journal_root(table)}/{stamp}"
+    by_day(rows, table).write.partitionBy(table.partition_column).parquet(f"{folder}/rows")
+    return folder
+
+
+def record(spark: SparkSession, table: DayPartitionedTable, folder: str, days: list[dt.date]) -> DayReplacement:
+    """Records the intent to replace ``days`` by the rows written to ``folder``."""
+    intent = json.dumps([day.isoformat() for day in days])
+    storage.write_file(spark, f"{folder}/{INTENT}", intent.encode())
+    return DayReplacement(spark, table, folder, sorted(days))
+
+
 def prepare(rows: DataFrame, table: DayPartitionedTable, days: list[dt.date] | None = None) -> DayReplacement:
     """Writes ``rows``, which have the day column, beside the table and records the intent.
 
     Without ``days`` the days of the rows are replaced.  The rows may come from the table itself.
     """
-    spark = rows.sparkSession
-    folder = f"{journal_root(table)}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    by_day(rows, table).write.partitionBy(table.partition_column).parquet(f"{folder}/rows")
-    if days is None:
-        days = stored_days(spark, f"{folder}/rows", table.partition_column)
-    storage.write_file(spark, f"{folder}/{INTENT}", json.dumps([day.isoformat() for day in days]).encode())
-    return DayReplacement(spark, table, folder, sorted(days))
+    spark, folder = rows.sparkSession, write_beside(rows, table)
+    return record(spark, table, folder, stored_days(spark, f"{folder}/rows", table.partition_column) if days is None else days)
 
 
 def complete_replacements(spark: SparkSession, table: DayPartitionedTable) -> int:

@@ -64,7 +64,8 @@ class WindowReplacement:
     completed: int = 0
 
 
-def _carry_out(entry: DayReplacement, completed: int) -> WindowReplacement:
+def carry_out(entry: DayReplacement, completed: int = 0) -> WindowReplacement:
+    """Publish a replacement recorded in this run and clear it away."""
     written = entry.written_days
     removed = entry.publish()
     entry.finish()
@@ -97,7 +98,7 @@ def replace_time_window(
     completed = complete_replacements(new_rows.sparkSession, table)
     if not days_covering(as_datetime(start), as_datetime(end)):
         return WindowReplacement([], [], completed)
-    return _carry_out(prepare_time_window(new_rows, table, start, end), completed)
+    return carry_out(prepare_time_window(new_rows, table, start, end), completed)
 
 
 def replace_date_window(
@@ -120,7 +121,7 @@ def replace_days(rows: DataFrame, table: DayPartitionedTable, days: list[dt.date
     """
     completed = complete_replacements(rows.sparkSession, table)
     if days is None:
-        return _carry_out(prepare(table.with_day(rows), table), completed)
+        return carry_out(prepare(table.with_day(rows), table), completed)
     if not days:
         return WindowReplacement([], [], completed)
-    return _carry_out(prepare(table.with_day(rows.where(table.day().isin(list(days)))), table, days), completed)
+    return carry_out(prepare(table.with_day(rows.where(table.day().isin(list(days)))), table, days), completed)

@@ -16,7 +16,6 @@ nothing; the stream's checkpoint records which files were already taken.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from farebox.operators.staging import staged_columns
 from farebox.plans.trips import TripWarehouse
 from farebox.schema import RAW_COLUMNS, RAW_SCHEMA
 from farebox.sinks.journal import complete_replacements
+from farebox.sinks.layout import days_of
 from farebox.sinks.tables import DayPartitionedTable, replace_days
 
 
@@ -74,12 +74,6 @@ class StagingUpsert:
             replace_days(trips_report(days_of(spark, self.wh.staged, days)), self.wh.report("trips_report"), days)
 
 
-def days_of(spark: SparkSession, table: DayPartitionedTable, days: list[dt.date]) -> DataFrame:
-    """The rows of some days, read from their folders only."""
-    stored = storage.read_parquet_or_empty(spark, table.path, table.stored_schema)
-    return stored.where(F.col(table.partition_column).isin(days)).select(*table.schema.fieldNames())
-
-
 def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Raw extracts arriving as Parquet files in ``source_dir``."""
     return (
