@@ -18,6 +18,7 @@ from farebox import storage
 from farebox.functions.coerce import to_double, to_long, to_utc_timestamp_ntz
 from farebox.functions.datetimes import month_manifest, ts_literal
 from farebox.jobs import common
+from farebox.operators.audits import charge_breakdown
 from farebox.operators.harmonise import harmonise, schema_drift, trim_column_names, union_by_name
 from farebox.plans.ingest import DEFAULT_TAXI_TYPES, ingest_trips
 from farebox.schema import RAW_SCHEMA
@@ -191,3 +192,8 @@ def fhv_base_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trip_count"), F.count_if(shared).alias("shared_trips"))
     )
 
+
+def charge_breakdown_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per landed yellow or green file whose total differs from the sum of their charges."""
+    tables = landed(spark, data_dir)
+    return charge_breakdown(tables["yellow"]).unionByName(charge_breakdown(tables["green"]))

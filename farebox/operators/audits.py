@@ -8,6 +8,8 @@ large share of all rows reaches the later window as one row per run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,3 +144,35 @@ def extraction_run_summary(raw: DataFrame, start: Moment, end: Moment) -> DataFr
         "extracted_at", "raw_rows", "distinct_keys", "new_keys", "repeat_keys",
         F.coalesce("corrected_keys", F.lit(0)).cast("long").alias("corrected_keys"), "rejected_rows",
     )
+
+
+#: Charges that make up a trip's total, as far as its source has them.
+CHARGES = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "airport_fee", "ehail_fee",
+)
+
+
+def charge_breakdown(landed: DataFrame) -> DataFrame:
+    """Per source file, trips whose total differs from the sum of their charges.
+
+    Amounts are compared as the decimals they were written as, so a difference of half a
+    cent is one whatever the doubles' last bits say.  NULL and NaN charges count as 0; trips without a
+    total are counted apart.  Amounts from 1e14 on fail the run.
+    """
+    def amount(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.when(~F.isnan(value), value).cast("decimal(29,15)")
+
+    charges = [F.coalesce(amount(c), F.lit(0).cast("decimal(29,15)")) for c in CHARGES if c in landed.columns]
+    difference = F.col("total") - F.col("charges")
+    over, under = difference >= F.lit("0.005").cast("decimal(3,3)"), difference <= F.lit("-0.005").cast("decimal(3,3)")
+    rows = landed.select("source_file", amount("total_amount").alias("total"), reduce(Column.__add__, charges).alias("charges"))
+    return rows.groupBy("source_file").agg(
+        F.count("*").alias("trip_count"),
+        F.count_if(F.col("total").isNull()).alias("no_total"),
+        F.count_if(~over & ~under).alias("matching"),
+        F.count_if(over).alias("overcharged"),
+        F.count_if(under).alias("undercharged"),
+        F.coalesce(F.sum(F.when(over | under, difference)).cast("double"), F.lit(0.0)).alias("net_difference"),
+    )

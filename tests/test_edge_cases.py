@@ -128,6 +128,18 @@ def test_exact_mean_matches_decimal_arithmetic(spark, values):
     assert got == _decimal_mean(values)
 
 
+def test_large_and_long_values_stay_in_sums_and_means(spark):
+    groups = {
+        1: [1e17, 1.0], 2: [1e17, -1e17, 0.01], 3: [2.004, 2.004, 2.007], 4: [0.30000000000004, 0.005], 5: [1e300, 1.0],
+        6: [float("nan"), float("inf"), 3.5],
+    }
+    df = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "g int, x double")
+    got = {r.g: (r.s, r.m) for r in df.groupBy("g").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).collect()}
+    assert got == {
+        1: (1e17, 5e16), 2: (0.01, 0.0), 3: (6.015, 2.01), 4: (0.30500000000004, 0.15), 5: (1e300, 5e299), 6: (3.5, 3.5)
+    }
+
+
 def test_duration_truncates_whole_seconds(spark):
     p = dt.datetime(2024, 1, 1, 12)
     rows = [(p, p + dt.timedelta(seconds=61)), (p, p + dt.timedelta(seconds=1.2)), (p, p),
