@@ -9,7 +9,7 @@ same bucket, where sorting counts them.
 Only windows whose minimiser occurs twice can be repeated, so the others stay at home.  A
 table of bits of fixed size tells them apart; a crowded table lets more windows travel but
 never loses one.  A minimiser of a very common passage would fill one bucket; its windows are
-dealt out one by one instead and combined before they travel.
+dealt out one by one instead, and those of one text passage to many groups.
 
 Words are separated by spaces, tabs and line breaks and compared as they are.  Null texts have
 no words; texts shorter than a window keep all of theirs.  Rows with equal ids are told apart
@@ -34,6 +34,8 @@ from farebox.llm.tables import read, text_or_empty
 GRAM = 8
 #: Occurrences of a minimiser up to which its windows share a bucket.
 COMMON = 1_000
+#: Groups that the rows of one common window are dealt to.
+DEALS = 256
 #: Bits of each table of minimisers, a power of two.
 TABLE_BITS = 1 << 26
 #: Bytes of text that a task looks at together.
@@ -182,9 +184,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     rare = unpacked(packed(texts, met, False, window).repartition("minimiser"), window)
     rare = rare.withColumn("times", F.count("*").over(Window.partitionBy(*content))).where("times > 1")
+    # The rows of a very common window are dealt to DEALS groups.  Then the first of each group meet.
     common = unpacked(packed(texts, met, True, window), window)
-    often = common.groupBy(*content).agg(F.count("*").alias("times")).where("times > 1").checkpoint()
-    common = common.join(often, content, "left_semi")
+    common = common.withColumn("deal", F.pmod(F.xxhash64(*KEY, "start"), F.lit(DEALS)))
+    group = Window.partitionBy(*content, "deal")
+    common = common.withColumn("place", F.row_number().over(group.orderBy(*KEY, "start")))
+    common = common.withColumn("times", F.count("*").over(group))
+    common = common.withColumn("deal", F.when(F.col("place") == 1, -1).otherwise(F.col("deal")))
+    common = common.withColumn("times", F.sum("times").over(group)).where("times > 1")
 
     found = rare.select(*KEY, "start").union(common.select(*KEY, "start"))
     return found.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
