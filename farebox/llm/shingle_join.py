@@ -177,17 +177,19 @@ def _placed(documents: DataFrame) -> DataFrame:
     links = links.union(_linked(met))
 
     # What a set shares with a group's smallest bounds what it can share with its members.
-    size = met.select(F.col("a").alias("set"), F.col("n_a").alias("n"), F.col("b").alias("head"), "shared")
+    size = met.select(F.col("a").alias("set"), F.col("n_a").alias("n"), F.col("b").alias("head"), F.col("n_b").alias("n_head"), "shared")
     members = open_lists.where("set != root").join(
         size.withColumnRenamed("head", "root"), ["set", "root"]
     ).select("hash", "root", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"))
-    others = open_lists.select("set", "hash", F.col("root").alias("own")).join(size, "set").where("own != head").select(
+    # A set that is linked with the head itself belongs to the group already.
+    apart = size.where(~_enough(F.col("shared"), F.col("n") + F.col("n_head")))
+    others = open_lists.select("set", "hash", F.col("root").alias("own")).join(apart, "set").where("own != head").select(
         "hash", F.col("head").alias("root"), F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a")
     )
     most = F.least("shared_a", "shared_b") + F.least(F.col("n_a") - F.col("shared_a"), F.col("n_b") - F.col("shared_b"))
     possible = (
         others.join(members, ["hash", "root"])
-        .where(~_enough(F.col("shared_a"), F.col("n_a") + F.col("n_b")) & _enough(most, F.col("n_a") + F.col("n_b")))
+        .where(_enough(most, F.col("n_a") + F.col("n_b")))
         .select("a", "b").distinct()
     )
     links = links.union(_linked(_overlaps(possible, whole)))

@@ -118,3 +118,33 @@ def test_long_chains_and_stars_are_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1400)] + [(5000, 5000)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1400)}
+
+
+def test_links_between_members_of_groups_survive_common_passages(spark):
+    """Two texts link, and each links with the head of its own group, but not with the other's."""
+    pick = random.Random(5)
+
+    def some(n):
+        return [f"{pick.random():.9f}" for _ in range(n)]
+
+    def text(*runs):
+        return " ".join(word for run in runs for word in run)
+
+    # a and b share 140 of 180 shingles; each shares 160 of 205 with the longer text that holds it.
+    both = some(144)
+    a, b = [both, some(20)], [both, some(20)]
+    quoting = [text(both[:100], some(100)) for _ in range(28)]
+    texts = [*quoting, text(*a, some(45)), text(*b, some(45)), text(*a), text(*b)]
+
+    def grams(t):
+        words = t.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [grams(t) for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert (31, 30) in links
+    want = roots(range(len(texts)), links)
+    for order in (1, -1):
+        rows = [(i, t) for i, t in enumerate(texts)][::order]
+        got = {x.doc_id: x.component_id for x in shingle_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == want
