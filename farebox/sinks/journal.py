@@ -50,9 +50,12 @@ class DayReplacement:
         """Overwrites the table's days, all or the given ones; returns those that lost all rows."""
         days = self.days if days is None else days
         rows = storage.read_parquet_or_empty(self.spark, f"{self.folder}/rows", self.table.stored_schema)
-        written = sorted(set(self.written_days) & set(days))
+        prepared = stored_days(self.spark, f"{self.folder}/rows", self.table.partition_column)
+        written = sorted(set(prepared) & set(days))
+        if written and written != prepared:
+            rows = rows.where(F.col(self.table.partition_column).isin(written))
         if written:
-            overwrite_days(rows.where(F.col(self.table.partition_column).isin(written)), self.table)
+            overwrite_days(rows, self.table)
         present = stored_days(self.spark, self.table.path, self.table.partition_column)
         emptied = sorted(set(present) & set(days) - set(written))
         columns = [f for f in self.table.stored_schema.fields if f.name != self.table.partition_column]
