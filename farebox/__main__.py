@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from farebox.jobs import analytics, models, players, quality, sources, trips, windows
+from farebox.jobs import analytics, models, players, quality, sources, trips, warehouse, windows
 
-MODULES = [trips, quality, players, sources, windows, analytics, models]
+MODULES = [trips, quality, players, sources, windows, warehouse, analytics, models]
 
 
 def available_jobs() -> dict:
