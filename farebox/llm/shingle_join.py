@@ -1,30 +1,32 @@
 """Exact Jaccard self-join of texts on word n-grams, with set-relation skipping.
 
-A text is the set of its hashed ``WORDS``-grams.  Equal sets are joined first and go on
-as one.  Inverted lists then hold, for each of a set's ``SAMPLE`` smallest hashes, the
-sets that have it.  Two linked sets share three quarters of their union, so the chance
-that they share none of these is 0.25 ** 32, that of two 64-bit hashes being equal.
-
-Relations between sets save most comparisons:
-
-* Each set is first compared with the one that leads most of its lists.  Lists whose sets
-  are all connected by that are skipped as blocks.
-* Pairs are only compared as a whole if their smallest hashes agree often enough.
-* In the other lists every set is compared with the smallest set of each group there.
-  From these overlaps follows the most that a set can share with any member of the
-  group, and only members that could still reach the limit are compared.
-
-Sets stay in long lists too: these come from passages that many texts quote, but also
-from large groups of near copies, and one list alone does not tell which.
+A text is the set of its hashed ``WORDS``-grams.  Equal sets go on as one.  All sets order
+their n-grams alike, common ones last.  Linked sets then share one of the first quarter of
+either, so only that prefix goes into inverted lists.  The order decides the cost alone:
+no list, set or pair is left out.
+
+* Lists with the same smallest set are joined, so near copies, which share most of their
+  lists, meet once instead of once for each n-gram.
+* A group is split by size, since linked sets have similar sizes, and large groups are dealt
+  in blocks of which every two meet.
+* Within a group, index lists are ordered by size and read only where a set can reach the
+  limit.  What a set shares with the others follows from the counts of a similar set, by
+  the lists of the n-grams in which the two differ.
+* Each set first meets those with which it shares most lists.  Groups that this leaves in
+  one component, or that have met as a whole, are skipped.
 
 Null and empty texts have no n-grams and link with nothing.  A text of fewer words has
 one n-gram, all its words.  Rows with a null id are left out of the ids of components.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,18 @@ from farebox.llm.components import components
 from farebox.llm.tables import read, text_or_empty
 
 WORDS = 5
-SAMPLE = 32
-#: Of the smallest hashes in either of two sets, linked sets share more than this; the chance of fewer is 4e-11.
-UNLIKE = 6
 #: Linked sets share at least this part of their union, in hundredths.
 PERCENT = 75
-#: Rows up to which the fingerprints of sets to compare are broadcast; beyond, they are shuffled.
+#: Slots of the table of common n-grams, a power of two.
+SLOTS = 1 << 20
+#: N-grams that a task counts together, and how often one must occur there to be common.
+COUNTED = 1_000_000
+OFTEN = 4
+#: N-grams of all sets in one block of a group.
+BLOCK_GRAMS = 500_000
+#: Sets whose counts are kept for similar ones.
+PIVOTS = 8
+#: Rows up to which the keys of texts to read again are broadcast; beyond, they are shuffled.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -62,69 +70,200 @@ def _fingerprint(hashes: np.ndarray) -> int:
 
 
 def _summary(text: Column) -> Column:
-    """Fingerprint, size and smallest hashes of each text's set."""
+    """Fingerprint and size of each text's set."""
 
-    @F.pandas_udf("struct<set:long,n:int,sample:array<long>>")
+    @F.pandas_udf("struct<set:long,n:int>")
     def summary(texts: pd.Series) -> pd.DataFrame:
         found = [shingles(text) for text in texts]
-        return pd.DataFrame(
-            {
-                "set": [_fingerprint(hashes) for hashes in found],
-                "n": [len(hashes) for hashes in found],
-                "sample": [hashes[:SAMPLE] for hashes in found],
-            }
-        )
+        return pd.DataFrame({"set": [_fingerprint(hashes) for hashes in found], "n": [len(hashes) for hashes in found]})
 
     return summary(text)
 
 
 def _whole(text: Column) -> Column:
-    """Fingerprint and all hashes of each text's set."""
+    """All hashes of each text's set."""
 
-    @F.pandas_udf("struct<set:long,hashes:array<long>>")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        found = [shingles(text) for text in texts]
-        return pd.DataFrame({"set": [_fingerprint(hashes) for hashes in found], "hashes": found})
+    @F.pandas_udf("array<long>")
+    def whole(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(text) for text in texts], dtype=object)
 
     return whole(text)
 
 
+def common_grams(texts: DataFrame) -> np.ndarray:
+    """How common the n-grams of each slot are, on a scale of powers of two.
+
+    Only n-grams that are frequent within one task's share of the texts are counted.
+    """
+
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, times = np.unique(np.concatenate(held), return_counts=True)
+        often = times >= OFTEN
+        return pa.RecordBatch.from_arrays([pa.array(grams[often] & (SLOTS - 1)), pa.array(times[often])], names=["slot", "times"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(shingles(text.as_py()))
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield counts(held)
+                    held, size = [], 0
+        if held:
+            yield counts(held)
+
+    found = texts.select("text").mapInArrow(find, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    rows = found.toArrow()
+    levels = np.zeros(SLOTS, np.int8)
+    levels[rows["slot"].to_numpy()] = np.log2(rows["times"].to_numpy()).astype(np.int8)
+    return levels
+
+
+def prefix(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The n-grams of a set of which any linked set has at least one in its own prefix."""
+    needed = -(-len(hashes) * PERCENT // 100)
+    order = np.argsort(levels[hashes & (SLOTS - 1)], kind="stable")
+    return hashes[order[: len(hashes) - needed + 1]]
+
+
+def _postings(texts: DataFrame, levels, shared=None) -> DataFrame:
+    """``gram, set`` for the prefixes of all sets; with ``shared``, a table of bits, only for n-grams marked there."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, sets = [np.zeros(0, np.int64)], {}
+            for text in batch.column(0):
+                hashes = shingles(text.as_py())
+                name = _fingerprint(hashes)
+                if len(hashes) and name not in sets:
+                    first = prefix(hashes, levels.value)
+                    if shared is not None:
+                        slot = first & (len(shared.value) * 64 - 1)
+                        first = first[shared.value[slot >> 6] >> (slot & 63) & 1 == 1]
+                    grams.append(first)
+                    sets[name] = len(first)
+            named = np.repeat(np.array(list(sets), np.int64), np.array(list(sets.values()), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(named)], names=["gram", "set"])
+
+    return texts.select("text").mapInArrow(post, "gram long, set long")
+
+
+def _marked(grams: DataFrame, bits: int = 1 << 26) -> np.ndarray:
+    """A table of bits with those of the given n-grams set; at most one row for each 64 bits comes to the driver."""
+    slot = F.col("gram").bitwiseAND(bits - 1)
+    rows = grams.groupBy(F.shiftright(slot, 6).alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, int(gram & 63))")).alias("marks")).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[rows["number"].to_numpy()] = rows["marks"].to_numpy()
+    return table
+
+
 def _enough(shared, total):
     """Whether sets with so many members in all share enough of their union."""
     return shared * (100 + PERCENT) >= total * PERCENT
 
 
-def _maybe_linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` whose smallest hashes leave it open that they are linked."""
-    left = sets.select(F.col("set").alias("a"), F.col("sample").alias("of_a"))
-    right = sets.select(F.col("set").alias("b"), F.col("sample").alias("of_b"))
-    either = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SAMPLE)
-    both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), either))
-    # Samples with fewer hashes between them are the whole sets.
-    alike = (both > UNLIKE) | ((F.size(either) < SAMPLE) & (both * 100 >= F.size(either) * PERCENT))
-    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
-
-
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b`` with ``shared``, ``n_a`` and ``n_b``, from the whole sets."""
-    left = sets.select(F.col("set").alias("a"), F.col("hashes").alias("of_a"))
-    right = sets.select(F.col("set").alias("b"), F.col("hashes").alias("of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"))
-        .checkpoint()
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between sets, by index, that connect all that are connected; one fewer than there are sets at most."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    m, ends = len(sets), np.cumsum(sizes)
+    grams = np.concatenate([sets[i] for i in order])
+    _, gram = np.unique(grams, return_inverse=True)
+    members = np.split(gram, ends[:-1])
+    # The lists of all n-grams one after the other, each ordered by the sizes of its sets.
+    places = np.sort(gram * m + np.repeat(np.arange(m), sizes))
+
+    def tally(chosen: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of the chosen n-grams each set from ``low`` to ``high`` has; the rest of the lists is skipped."""
+        start, end = np.searchsorted(places, chosen * m + low), np.searchsorted(places, chosen * m + high)
+        length = end - start
+        at = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+        return np.bincount(places[at] % m - low, minlength=high - low)
+
+    label, links, pivots = np.arange(m), [], []
+    limits = np.searchsorted(sizes, sizes * 100 // PERCENT, "right")
+    for a in range(m - 1):
+        low, high = a + 1, int(limits[a])
+        if (label[low:high] == label[a]).all():
+            continue
+        # A pivot's counts start after the pivot and end at its own limit.
+        near = max(((int(c[a - p - 1]), p, c) for p, c in pivots if a <= p + len(c)), default=None, key=lambda x: x[0])
+        if near and sizes[a] + sizes[near[1]] - 2 * near[0] < sizes[a] // 2:
+            _, p, known = near
+            until = min(p + 1 + len(known), high)
+            added = np.setdiff1d(members[a], members[p], assume_unique=True)
+            missing = np.setdiff1d(members[p], members[a], assume_unique=True)
+            shared = known[low - p - 1 : until - p - 1] + tally(added, low, until) - tally(missing, low, until)
+            if until < high:
+                shared = np.append(shared, tally(members[a], until, high))
+        else:
+            shared = tally(members[a], low, high)
+            pivots = [*pivots[1 - PIVOTS :], (a, shared)]
+        linked = low + np.flatnonzero(_enough(shared, sizes[a] + sizes[low:high]))
+        _, first = np.unique(label[linked], return_index=True)
+        for b in linked[first].tolist():
+            if label[b] != label[a]:
+                links.append((int(order[a]), int(order[b])))
+                label[label == label[b]] = label[a]
+    return links
+
+
+def _compared(members: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the sets that ``members`` (``group, set``) puts into one group."""
+    # A class holds sizes up to four times its smallest; sets near its end also join the next.
+    sized = members.join(sets.select("set", "n", "chosen"), "set")
+    most = F.floor(F.col("n") * 100 / PERCENT)
+    classes = F.array_distinct(F.array(*(F.floor(F.log2(size) / 2).cast("int") for size in (F.col("n"), most))))
+    sized = sized.withColumn("class", F.explode(classes))
+    groups = sized.groupBy("group", "class").agg(F.count("*").alias("sets"), F.sum("n").alias("grams")).where("sets > 1")
+    groups = groups.withColumn("blocks", F.ceil(F.col("grams") / BLOCK_GRAMS).cast("int")).checkpoint()
+    buckets = groups.agg(F.sum(F.col("grams") * F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0]
+    buckets = max(1, -(-(buckets or 0) // BLOCK_GRAMS))
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
+    dealt = (
+        sized.join(groups, ["group", "class"]).withColumn("own", own).withColumn("other", other)
+        .withColumn("meeting", F.xxhash64("group", "class", F.least("own", "other"), F.greatest("own", "other")))
+        .select("set", "chosen", "meeting", F.pmod("meeting", F.lit(buckets)).alias("bucket")).checkpoint()
     )
+    # One document stands for each set.
+    wanted = dealt.select(F.col("set"), F.col("chosen.doc_id").alias("chosen_id"), F.col("chosen.text_key").alias("chosen_key")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    same = (F.xxhash64("text") == F.col("chosen_key")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
+    whole = documents.select("doc_id", "text").join(wanted, same).select("set", _whole(text_or_empty()).alias("hashes")).dropDuplicates(["set"])
+
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        for _, rows in bucket.groupby("meeting"):
+            names, hashes = rows["set"].to_numpy(), rows["hashes"].tolist()
+            links += [(names[a], names[b]) for a, b in spanning_links(hashes)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.drop("chosen").join(whole, "set").groupBy("bucket").applyInPandas(compare, "a long, b long").checkpoint()
+
+
+def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all sets that are connected."""
+    context = documents.sparkSession.sparkContext
+    texts = documents.select(text_or_empty().alias("text"))
+    levels = context.broadcast(common_grams(texts))
+    lists = (
+        _postings(texts, levels).groupBy("gram").agg(F.min("set").alias("group"), F.max("set").alias("last"))
+        .where("group < last").select("gram", "group").checkpoint()
+    )
+    shared = context.broadcast(_marked(lists))
+    met = _postings(texts, levels, shared).join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
 
-
-def _linked(overlaps: DataFrame) -> DataFrame:
-    return overlaps.where(_enough(F.col("shared"), F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
-def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of ``set`` with the group they are connected to, at least themselves."""
-    roots = components(links).withColumnRenamed("node", "set")
-    return rows.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    main = met.groupBy("set").agg(F.max_by("group", F.struct("lists", "group")).alias("main")).checkpoint()
+    first = _compared(main.select(F.col("main").alias("group"), "set"), documents, sets)
+    roots = components(first).withColumnRenamed("node", "set")
+    placed = met.join(main, "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    open_groups = placed.groupBy("group").agg(
+        F.min("main").alias("main"), F.max("main").alias("last_main"), F.min("root").alias("root"), F.max("root").alias("last_root")
+    ).where("main < last_main and root < last_root").select("group")
+    return first.union(_compared(met.join(open_groups, "group").select("group", "set"), documents, sets))
 
 
 def _placed(documents: DataFrame) -> DataFrame:
@@ -139,62 +278,10 @@ def _placed(documents: DataFrame) -> DataFrame:
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     sets = (
         keyed.where("n > 0").groupBy("set")
-        .agg(F.min("doc_id").alias("doc_id"), F.min(row).alias("first"), F.first("sample").alias("sample")).checkpoint()
-    )
-    posted = sets.select("set", F.size("sample").alias("sampled"), F.explode("sample").alias("hash"))
-    lists = posted.groupBy("hash").agg(F.count("*").alias("length"), F.min("set").alias("leader")).where("length > 1").select("hash", "leader")
-    listed = posted.join(lists, "hash").select("set", "hash", "leader").checkpoint()
-
-    # One comparison for each set: with the leader of most of its lists.
-    first = (
-        listed.where("set != leader").groupBy("set", "leader").count()
-        .groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("set", "a")
-    )
-    wanted = listed.select("set").distinct().join(sets.select("set", "doc_id"), "set").checkpoint()
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    # One document stands for each set, so copies are not compared again.
-    whole = (
-        documents.select("doc_id", _whole(text_or_empty()).alias("s")).select("doc_id", "s.*")
-        .join(wanted.withColumnRenamed("doc_id", "chosen"), "set").where(F.col("doc_id").eqNullSafe(F.col("chosen")))
-        .select("set", "hashes").checkpoint()
-    )
-    links = _linked(_overlaps(_maybe_linked(first, sets), whole))
-
-    # Lists that still hold several groups: every set there meets the smallest of each group.
-    grouped = _labelled(listed.select("set", "hash"), links).checkpoint()
-    split = grouped.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_lists = grouped.join(split.select("hash"), "hash").checkpoint()
-    heads = open_lists.groupBy("hash", F.col("root").alias("b")).agg(F.max(F.col("set") != F.col("root")).alias("more"))
-    pairs = (
-        open_lists.join(heads, "hash").where("set != b")
-        .groupBy(F.col("set").alias("a"), "b").agg(F.max("more").alias("more")).checkpoint()
-    )
-    # Only overlaps with groups of several sets say something about further sets.
-    met = _overlaps(
-        pairs.where("more").select("a", "b").union(_maybe_linked(pairs.where("not more").select("a", "b"), sets)), whole
+        .agg(F.first("n").alias("n"), F.min(row).alias("first"), F.min(F.struct("doc_id", "text_key")).alias("chosen")).checkpoint()
     )
-    links = links.union(_linked(met))
-
-    # What a set shares with a group's smallest bounds what it can share with its members.
-    size = met.select(F.col("a").alias("set"), F.col("n_a").alias("n"), F.col("b").alias("head"), F.col("n_b").alias("n_head"), "shared")
-    members = open_lists.where("set != root").join(
-        size.withColumnRenamed("head", "root"), ["set", "root"]
-    ).select("hash", "root", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"))
-    # A set that is linked with the head itself belongs to the group already.
-    apart = size.where(~_enough(F.col("shared"), F.col("n") + F.col("n_head")))
-    others = open_lists.select("set", "hash", F.col("root").alias("own")).join(apart, "set").where("own != head").select(
-        "hash", F.col("head").alias("root"), F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a")
-    )
-    most = F.least("shared_a", "shared_b") + F.least(F.col("n_a") - F.col("shared_a"), F.col("n_b") - F.col("shared_b"))
-    possible = (
-        others.join(members, ["hash", "root"])
-        .where(_enough(most, F.col("n_a") + F.col("n_b")))
-        .select("a", "b").distinct()
-    )
-    links = links.union(_linked(_overlaps(possible, whole)))
-
-    roots = _labelled(sets.select("set", "first"), links)
+    roots = components(_links(documents, sets)).withColumnRenamed("node", "set")
+    roots = sets.select("set", "first").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = roots.groupBy("root").agg(F.min("first").alias("first"))
     named = roots.select("set", "root").join(smallest, "root").select("set", "first")
     return keyed.join(named, "set", "left").select(
@@ -214,12 +301,14 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     Repeated rows of one id and text become one; rows without an id stay.  Where an id has
     several texts, each is judged by its own component.
     """
-    found = _placed(documents).where("doc_id is not null").select(F.col("doc_id").alias("id"), "text_key", "kept").checkpoint()
-    others = found.where("not kept").select("id", "text_key").distinct()
-    repeated = found.where("kept").groupBy("id", "text_key").count().where("count > 1").select("id", "text_key")
+    found = _placed(documents).where("doc_id is not null").select(
+        F.col("doc_id").alias("judged_id__"), F.col("text_key").alias("judged_text__"), "kept"
+    ).checkpoint()
+    others = found.where("not kept").select("judged_id__", "judged_text__").distinct()
+    repeated = found.where("kept").groupBy("judged_id__", "judged_text__").count().where("count > 1").select("judged_id__", "judged_text__")
     if others.count() <= BROADCAST_ROWS and repeated.count() <= BROADCAST_ROWS:
         others, repeated = F.broadcast(others), F.broadcast(repeated)
-    same = (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    same = (F.col("doc_id") == F.col("judged_id__")) & (F.xxhash64("text") == F.col("judged_text__"))
     left = documents.join(others, same, "left_anti").select(documents.columns)
     again = left.join(repeated, same, "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"])
     return left.join(repeated, same, "left_anti").select(documents.columns).unionByName(again)

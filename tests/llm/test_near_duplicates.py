@@ -58,15 +58,52 @@ def test_copy_with_own_text_joins_a_large_group(spark):
     base = [f"a{i}" for i in range(304)]
     group = [" ".join(base + [f"b{k}x{i}" for i in range(k)]) for k in range(12)]
     common = shingle_join.shingles(group[0])
-    # A third of own text that by chance holds at least half of the smallest hashes.
+    # A third of own text that by chance holds at least half of the 32 smallest hashes.
     for k in range(100_000):
         copy = " ".join(base + [f"c{k}x{i}" for i in range(100)])
-        if np.isin(shingle_join.shingles(copy)[: shingle_join.SAMPLE], common).sum() * 2 <= shingle_join.SAMPLE:
+        if np.isin(shingle_join.shingles(copy)[:32], common).sum() * 2 <= 32:
             break
     documents = spark.createDataFrame(list(enumerate([*group, copy])), "doc_id long, text string")
     assert {r["component_id"] for r in shingle_join.link_texts(documents).collect()} == {0}
 
 
+def test_spanning_links_connect_what_brute_force_links():
+    pick = np.random.default_rng(3)
+    sets = []
+    for size in (40, 52, 300):
+        base = pick.integers(1 << 40, size=size)
+        for _ in range(40):
+            own = pick.integers(1 << 40, size=pick.integers(0, size // 3))
+            sets.append(np.unique(np.append(base[pick.random(size) > 0.05], own)))
+    sets += [sets[0], np.array([7]), np.array([7])]
+    links = [
+        (i, j) for i in range(len(sets)) for j in range(i)
+        if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))
+    ]
+    found = shingle_join.spanning_links(sets)
+    assert len(found) < len(sets)
+    assert roots(range(len(sets)), found) == roots(range(len(sets)), links)
+
+
+def test_groups_dealt_in_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_GRAMS", 300)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:k], f"own{k}", *words[k + 1 :]]) for k in range(60)]
+    far = [" ".join([*words[:30], *(f"far{k}x{i}" for i in range(30))]) for k in range(20)]
+    documents = spark.createDataFrame(list(enumerate(texts + far)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.link_texts(documents).collect()}
+    assert found == {i: 0 for i in range(60)} | {i: i for i in range(60, 80)}
+
+
+def test_empty_table_and_clashing_columns(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert shingle_join.link_texts(empty).count() == shingle_join.one_of_each(empty).count() == 0
+    names = "doc_id long, text string, id long, text_key long, kept boolean, set long, n int, hashes int"
+    rows = [(i, "one two three four five six", 1, 2, True, 3, 4, 5) for i in range(2)]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, names))
+    assert [r["doc_id"] for r in kept.collect()] == [0] and len(kept.columns) == 8
+
+
 def test_texts_that_share_an_id_are_kept_apart(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (4, three + " "), (None, one)]
