@@ -1,9 +1,9 @@
 """Exact Jaccard self-join of texts on word n-grams, with set-relation skipping.
 
 A text is the set of its hashed ``WORDS``-grams.  Equal sets go on as one.  All sets order
-their n-grams alike, common ones last.  Linked sets then share one of the first quarter of
-either, so only that prefix goes into inverted lists.  The order decides the cost alone:
-no list, set or pair is left out.
+their n-grams alike, common ones last.  Linked sets then share some of the first n-grams
+of either, so only that prefix goes into inverted lists, and sets with too few n-grams there
+that others have are done.  The order decides the cost alone: no link is lost.
 
 * Lists with the same smallest set are joined, so near copies, which share most of their
   lists, meet once instead of once for each n-gram.
@@ -41,6 +41,8 @@ SLOTS = 1 << 20
 #: N-grams that a task counts together, and how often one must occur there to be common.
 COUNTED = 1_000_000
 OFTEN = 4
+#: Part of a set, in hundredths, by which its prefix is longer than one common n-gram needs.
+MORE = 15
 #: N-grams of all sets in one block of a group.
 BLOCK_GRAMS = 500_000
 #: Sets whose counts are kept for similar ones.
@@ -120,15 +122,24 @@ def common_grams(texts: DataFrame) -> np.ndarray:
     return levels
 
 
-def prefix(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The n-grams of a set of which any linked set has at least one in its own prefix."""
+def prefix(hashes: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The first n-grams of a set, how many of them any linked set reaches with one, and how many both have there.
+
+    Linked sets share at least ``needed`` n-grams.  The k-th of these, in the order of all sets, has
+    ``needed - k`` after it in either set.  The smaller of two linked sets has at least ``needed`` n-grams.
+    """
     needed = -(-len(hashes) * PERCENT // 100)
+    reach = len(hashes) - needed + 1
     order = np.argsort(levels[hashes & (SLOTS - 1)], kind="stable")
-    return hashes[order[: len(hashes) - needed + 1]]
+    return hashes[order[: reach + len(hashes) * MORE // 100]], reach, 1 + needed * MORE // 100
 
 
-def _postings(texts: DataFrame, levels, shared=None) -> DataFrame:
-    """``gram, set`` for the prefixes of all sets; with ``shared``, a table of bits, only for n-grams marked there."""
+def _postings(texts: DataFrame, levels, met=None) -> DataFrame:
+    """``gram, set`` for the prefixes of all sets.
+
+    With ``met``, a table of bits for n-grams that several sets have, only for those, and
+    only for sets with enough of them to be linked at all.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,13 +147,15 @@ def _postings(texts: DataFrame, levels, shared=None) -> DataFrame:
             for text in batch.column(0):
                 hashes = shingles(text.as_py())
                 name = _fingerprint(hashes)
-                if len(hashes) and name not in sets:
-                    first = prefix(hashes, levels.value)
-                    if shared is not None:
-                        slot = first & (len(shared.value) * 64 - 1)
-                        first = first[shared.value[slot >> 6] >> (slot & 63) & 1 == 1]
-                    grams.append(first)
-                    sets[name] = len(first)
+                if not len(hashes) or name in sets:
+                    continue
+                first, reach, least = prefix(hashes, levels.value)
+                if met is not None:
+                    slot = first & (len(met.value) * 64 - 1)
+                    several = met.value[slot >> 6] >> (slot & 63) & 1 == 1
+                    first = first[:reach][several[:reach]] if several.sum() >= least else first[:0]
+                grams.append(first)
+                sets[name] = len(first)
             named = np.repeat(np.array(list(sets), np.int64), np.array(list(sets.values()), np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(named)], names=["gram", "set"])
 
@@ -253,8 +266,8 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
         _postings(texts, levels).groupBy("gram").agg(F.min("set").alias("group"), F.max("set").alias("last"))
         .where("group < last").select("gram", "group").checkpoint()
     )
-    shared = context.broadcast(_marked(lists))
-    met = _postings(texts, levels, shared).join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
+    several = context.broadcast(_marked(lists))
+    met = _postings(texts, levels, several).join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
 
     main = met.groupBy("set").agg(F.max_by("group", F.struct("lists", "group")).alias("main")).checkpoint()
     first = _compared(main.select(F.col("main").alias("group"), "set"), documents, sets)
