@@ -32,8 +32,11 @@ SPLIT_PATTERN = (
 #: A space that no piece is sure to start with.
 SPACE_AFTER_SPACE = re.compile(r" (?<=\s\s)")
 
-#: Stretches remembered by a Python worker; the memory is emptied when it is full.
-REMEMBERED_STRETCHES = 600_000
+#: Bytes of stretches remembered by a Python worker; the memory is emptied when it is full.
+REMEMBERED_BYTES = 80 << 20
+
+#: Bytes that a remembered stretch takes beside its characters and ids.
+STRETCH_BYTES = 200
 
 #: Characters of text that are encoded at once.
 BATCH_CHARS = 1_000_000
@@ -107,6 +110,7 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self.numbers = {i: i for i in self.tokens}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         # Every way to make a token of two others: both ids as one number, and the rank.
         made = {
@@ -123,6 +127,7 @@ class ByteBPE:
         }
         self.split = regex.compile(pattern).findall
         self.known: dict[str, list[int]] = {}
+        self.held = 0
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:
@@ -205,15 +210,17 @@ class ByteBPE:
             changed = np.concatenate([at_left, left])
             changed = changed[pair_rank[changed] >= 0]
             queue.push(pair_rank[changed], changed)
-        ids = token[alive].tolist()
+        # The vocabulary's own numbers, so that remembered ids take no room of their own.
+        ids = list(map(self.numbers.__getitem__, token[alive].tolist()))
         ends = np.cumsum(np.bincount(piece_of[alive], minlength=len(pieces))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text; stretches that repeat are merged once."""
         known = self.known
-        if len(known) >= REMEMBERED_STRETCHES:
+        if self.held >= REMEMBERED_BYTES:
             known.clear()
+            self.held = 0
         rows, gaps = [], []
         for text in texts:
             words = stretches(text)
@@ -232,6 +239,8 @@ class ByteBPE:
         for stretch in [*pieces, *new]:
             if len(stretch) > 64:
                 known.pop(stretch, None)
+            else:
+                self.held += STRETCH_BYTES + 2 * len(stretch)
         return [list(chain.from_iterable(row)) for row in rows]
 
     def encode(self, text: str) -> list[int]:
@@ -282,9 +291,18 @@ def decode(ids: Column, ranks_file: str) -> Column:
 
 
 def encoded_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` (the bytes of the ids) of every document."""
-    ids = documents.select("doc_id", encode(F.col("text"), ranks_file).alias("ids"))
-    return ids.select("doc_id", "ids", decode(F.col("ids"), ranks_file).alias("decoded"))
+    """``doc_id``, ``ids`` and ``decoded`` (the bytes of the ids) of every document.
+
+    One Python step does both, so a task needs one worker with one vocabulary.
+    """
+
+    @F.pandas_udf("struct<ids:array<int>,decoded:binary>")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        bpe = _vocabulary(ranks_file)
+        ids = [np.array(row, np.int32) for batch in batches(texts) for row in bpe.encode_batch(batch)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.decode(row.tolist()) for row in ids]})
+
+    return documents.select("doc_id", round_trip(text_or_empty()).alias("coded")).select("doc_id", "coded.*")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
