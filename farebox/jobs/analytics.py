@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import storage
+from farebox.functions.datetimes import months_between_inclusive
 from farebox.jobs import common
-from farebox.operators import audits, graph, sketches
+from farebox.operators import audits, fleet, graph, sketches
 from farebox.sinks.tables import replace_table
 from farebox.sources.seeds import load_taxi_zones
 
@@ -52,6 +55,22 @@ def extraction_run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.extraction_run_summary(common.raw(spark, data_dir), common.SPAN_START, common.SPAN_END)
 
 
+def month_close_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue of each pickup month as known at its end and one, two and three months later."""
+    months = [dt.date(year, month, 1) for year, month in months_between_inclusive(common.SPAN_START, dt.date(2024, 6, 1))]
+    return audits.month_closes(common.raw(spark, data_dir), months, steps=4)
+
+
+def fleet_peak_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips under way at once per day and taxi type, and since when."""
+    return fleet.peak_usage(common.staged(spark, data_dir))
+
+
+def next_pickup_wait_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median wait from a dropoff to the zone's next pickup, by hour of the day."""
+    return fleet.next_pickup_waits(common.staged(spark, data_dir))
+
+
 def approx_fare_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily fare median, 90th and 99th percentile per taxi type."""
     return sketches.fare_quantiles(common.staged(spark, data_dir))

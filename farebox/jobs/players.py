@@ -12,7 +12,7 @@ from farebox.functions.datetimes import ts_literal
 from farebox.operators import players as ops
 from farebox.quality.checks import run_checks
 from farebox.quality.suites import player_stats_checks
-from farebox.schema import PLAYER_SCHEMA, PLAYER_STATS_SCHEMA
+from farebox.schema import PLAYER_STATS_SCHEMA
 from farebox.sinks.tables import replace_table
 from farebox.sources.tables import read_player_profiles
 
@@ -22,9 +22,13 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_profiles(spark: SparkSession, profiles: DataFrame, players_path: str) -> DataFrame:
-    """Replace the players table with the landed profiles, unchanged."""
+    """Replace the players table with the landed profiles, unchanged.
+
+    The table keeps the source's own columns and types, and readers get those, whatever an
+    earlier copy held.
+    """
     replace_table(profiles, players_path)
-    return storage.read_parquet_or_empty(spark, players_path, PLAYER_SCHEMA)
+    return spark.read.parquet(players_path)
 
 
 def copy_player_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +62,11 @@ def player_latest_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_profiles(_players(spark, data_dir))
 
 
+def player_profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each player's profile with the time it held."""
+    return ops.profile_history(_players(spark, data_dir))
+
+
 def player_name_counts_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players per display name, ignoring case, padding, Unicode form and refetches."""
     return ops.name_counts_normalised(_players(spark, data_dir))

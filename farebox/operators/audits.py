@@ -8,13 +8,16 @@ large share of all rows reaches the later window as one row per run.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.datetimes import Moment, in_time_window
-from farebox.operators.clean import rejection_reason
+from farebox.functions.money import exact_sum
+from farebox.operators.clean import rejection_reason, valid_trips
+from farebox.operators.dedup import keep_latest
 from farebox.schema import DEDUP_KEY, RAW_COLUMNS
 
 # Upper bounds (inclusive, in days) of the extraction-lag buckets.
@@ -146,6 +149,34 @@ def extraction_run_summary(raw: DataFrame, start: Moment, end: Moment) -> DataFr
     )
 
 
+def month_closes(raw: DataFrame, months: list[dt.date], steps: int) -> DataFrame:
+    """Each pickup month's trips and revenue as known at its close and at later month ends.
+
+    Step 0 is the first day of the following month; rows extracted before a step's day count
+    there.  A trip keeps its latest row of each step, which holds until a later step has
+    another one, so all steps come from one deduplication.
+    """
+    month = F.trunc("pickup_datetime", "month").alias("pickup_month")
+    age = (F.year("extracted_at") - F.year("pickup_datetime")) * 12 + F.month("extracted_at") - F.month("pickup_datetime")
+    known = valid_trips(raw).withColumn("step", F.greatest(age, F.lit(0))).where(F.col("step") < steps)
+    known = known.where(F.trunc("pickup_datetime", "month").isin(months))
+    latest = keep_latest(known, [*DEDUP_KEY, "step"])
+    next_step = F.lead("step", 1, steps).over(Window.partitionBy(*DEDUP_KEY).orderBy("step"))
+    held = (
+        latest.select(month, "total_amount", "step", next_step.alias("next_step"))
+        .select("pickup_month", "total_amount", F.explode(F.sequence("step", F.col("next_step") - 1)).alias("months_after"))
+        .groupBy("pickup_month", "months_after")
+        .agg(F.count("*").alias("trip_count"), exact_sum("total_amount").alias("total_revenue"))
+    )
+    every = raw.sparkSession.createDataFrame([(m, k) for m in months for k in range(steps)], "pickup_month date, months_after int")
+    return every.join(held, ["pickup_month", "months_after"], "left").select(
+        "pickup_month", "months_after",
+        F.add_months("pickup_month", F.col("months_after") + 1).alias("close_date"),
+        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
+        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+    )
+
+
 #: Charges that make up a trip's total, as far as its source has them.
 CHARGES = (
     "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",

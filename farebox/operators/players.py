@@ -32,6 +32,30 @@ def latest_profiles(players: DataFrame) -> DataFrame:
     return players.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
+#: Columns whose change starts a new version of a profile; ``last_online`` moves with every visit.
+VERSIONED = ["username", "name", "title", "country", "followers", "status", "is_streamer", "joined", "bio"]
+
+
+def profile_history(players: DataFrame) -> DataFrame:
+    """Every version of each profile with the time it held, ``[valid_from, valid_to)``.
+
+    Consecutive fetches with equal columns form one version, NULLs being equal; the latest
+    version has no ``valid_to``.  Fetches are first merged within each month, so a player
+    fetched very often is spread over tasks and later brings only few rows to one.
+    """
+    values = F.struct(*VERSIONED)
+
+    def changes(fetches: DataFrame, *group) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("fetched_at")
+        marked = fetches.withColumn("is_change", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        return marked.where("is_change").drop("is_change")
+
+    fetches = players.select("player_id", "fetched_at", *VERSIONED)
+    versions = changes(changes(fetches, "player_id", F.trunc("fetched_at", "month")), "player_id")
+    until = F.lead("fetched_at").over(Window.partitionBy("player_id").orderBy("fetched_at"))
+    return versions.select("player_id", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"), *VERSIONED)
+
+
 def _normalise_name(text: str | None) -> str | None:
     if text is None:
         return None

@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -12,7 +13,9 @@ import pyspark.sql.functions as F
 
 from farebox.functions.datetimes import ts_literal
 from farebox.jobs import common, models
+from farebox.operators import forecast
 from farebox.schema import DEDUP_KEY
+from farebox.sources.seeds import load_taxi_zones
 from tests.conftest import data_root
 
 
@@ -102,3 +105,32 @@ def test_models_score_after_observed_writes_in_the_same_session(spark, sf0001):
     trips.trips_report_job(spark, sf0001).count()
     assert models.tip_model_job(spark, sf0001).count() > 0
     assert models.fare_model_job(spark, sf0001).count() > 0
+
+
+def test_zone_demand_forecast_beats_last_week_by_a_fifth(spark, sf001):
+    got = {(r[0], r[1]): r for r in models.zone_demand_forecast_job(spark, sf001).collect()}
+    zones = [r[0] for r in load_taxi_zones(spark, sf001).select("location_id").collect()]
+    days = [dt.date(2024, 6, 1) + dt.timedelta(days=k) for k in range(30)]
+    assert set(got) == {(zone, day) for zone in zones for day in days}
+    demand = {(r[0], r[1]): r[2] for r in forecast.daily_demand(common.staged(spark, sf001)).collect()}
+    error = naive = 0.0
+    for (zone, day), row in got.items():
+        assert row["actual_trips"] == demand.get((zone, day), 0)
+        assert row["predicted_trips"] >= 0 and math.isfinite(row["predicted_trips"])
+        last_week = day - dt.timedelta(days=7 * ((day - dt.date(2024, 6, 1)).days // 7 + 1))
+        error += (row["predicted_trips"] - row["actual_trips"]) ** 2
+        naive += (demand.get((zone, last_week), 0) - row["actual_trips"]) ** 2
+    assert error <= 0.8 * naive
+
+
+def test_forecast_ignores_what_comes_later(spark, sf001):
+    zones = load_taxi_zones(spark, sf001).select("location_id")
+    demand = forecast.daily_demand(common.staged(spark, sf001)).checkpoint()
+    origin, past = dt.date(2024, 6, 1), [dt.date(2024, 4, 1), dt.date(2024, 5, 1)]
+    predictions = [
+        {(r["location_id"], r["trip_date"]): r["predicted_trips"] for r in forecast.forecast(known, zones, origin, 30, past).collect()}
+        for known in (demand, demand.where(F.col("trip_date") < F.lit(origin)))
+    ]
+    assert predictions[0] == predictions[1]
+    with pytest.raises(ValueError):
+        forecast.forecast(demand, zones, origin, 30, [dt.date(2024, 5, 15)])
