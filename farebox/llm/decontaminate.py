@@ -9,7 +9,8 @@ stand, one mask at one place avoids them all, so no such passage is missed.
 
 Items of fewer than ``SHORT`` words say too little once words are replaced: their seed
 is the whole item, and only exact copies count.  An item of one common word is thus
-found wherever that word stands.
+found wherever that word stands.  Such a copy is reported, but documents are only dropped
+for it where it fills a whole line.
 
 Words are compared in lower case without punctuation.  In scripts that put no spaces
 between words, each character is a word.  Null and empty texts match nothing.
@@ -50,7 +51,7 @@ def masks_for(length: int) -> tuple[tuple[int, ...], ...]:
 
 
 def _seeded(rows: DataFrame, key: str, masks: dict[tuple[int, ...], list[int]], own: bool) -> DataFrame:
-    """``key, at, seed``: the hash under each mask at every word.
+    """``key, length, at, seed``: the hash under each mask at every word.
 
     ``masks`` holds the lengths of the items that each mask is for, cut at ``OVERLAP``.
     With ``own``, rows are items and only have the seeds of their length.
@@ -65,8 +66,8 @@ def _seeded(rows: DataFrame, key: str, masks: dict[tuple[int, ...], list[int]],
         return F.when(fits, F.xxhash64(F.lit(number), *(F.get("hashed", at + k) for k in mask)))
 
     found = F.array(*(seed(number, *mask) for number, mask in enumerate(masks.items())))
-    placed = hashed.select(key, "hashed", F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
-    return placed.select(key, "at", F.explode(found).alias("seed")).where("seed is not null")
+    placed = hashed.select(key, "hashed", size.alias("length"), F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
+    return placed.select(key, "length", "at", F.explode(found).alias("seed")).where("seed is not null")
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -78,15 +79,20 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") > 0)
     lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(OVERLAP))).distinct().collect())
     masks = {mask: [n for n in lengths if mask in masks_for(n)] for length in lengths or [OVERLAP] for mask in masks_for(length)}
-    wanted = _seeded(items, "item_id", masks, own=True).select("item_id", F.col("at").alias("item_at"), "seed").checkpoint()
+    wanted = _seeded(items, "item_id", masks, own=True).select(
+        "item_id", F.col("at").alias("item_at"), "seed", (F.col("length") < SHORT).alias("short")
+    ).checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = documents.select(F.xxhash64("text").alias("text_key"), words("text").alias("words"))
+    # Of a short item, whose hits are all exact copies, only the first in each text travels.
+    start = F.col("at") - F.col("item_at")
     hits = (
-        _seeded(texts, "text_key", masks, own=False)
+        _seeded(texts, "text_key", masks, own=False).drop("length")
         .join(wanted, "seed")
-        .select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-        .distinct()
+        .groupBy("text_key", "item_id", F.when(~F.col("short"), start).alias("place"))
+        .agg(F.min(start).alias("start"))
+        .drop("place")
         .checkpoint()
     )
     # Only texts with a hit are read again, and each is laid beside the items that it met.
@@ -124,9 +130,26 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     )
 
 
+def copied_lines(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``text_key`` of texts in which a benchmark item fills a whole line."""
+    items = benchmark.select(words("text").alias("line")).where(F.size("line") > 0).distinct().checkpoint()
+    if items.count() <= BROADCAST_ROWS:
+        items = F.broadcast(items)
+    lines = documents.select(F.xxhash64("text").alias("text_key"), F.explode(F.split(text_or_empty(), r"[\n\r]+")).alias("line"))
+    return lines.select("text_key", words(F.col("line")).alias("line")).join(items, "line", "left_semi").select("text_key")
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages, with all their columns."""
-    found = find_passages(documents, benchmark).select(F.col("text_key").alias("contaminated_key")).distinct()
+    """The documents without benchmark passages, with all their columns.
+
+    Items of fewer than ``SHORT`` words, such as "Yes", count only where they fill a line.
+    """
+    long = F.size(words("text")) >= SHORT
+    found = find_passages(documents, benchmark.where(long)).select("text_key")
+    short = benchmark.where(~long & (F.size(words("text")) > 0))
+    if not short.isEmpty():
+        found = found.union(copied_lines(documents, short))
+    found = found.select(F.col("text_key").alias("contaminated_key")).distinct()
     return documents.join(found, F.xxhash64(documents["text"]) == found["contaminated_key"], "left_anti")
 
 
