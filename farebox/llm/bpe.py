@@ -14,6 +14,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -111,6 +112,7 @@ class ByteBPE:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.numbers = {i: i for i in self.tokens}
+        self.decimals = {i: str(i) for i in self.tokens}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         # Every way to make a token of two others: both ids as one number, and the rank.
         made = {
@@ -290,27 +292,26 @@ def decode(ids: Column, ranks_file: str) -> Column:
     return content(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def encoded_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` (the bytes of the ids) of every document.
+def encoded_digests(documents: DataFrame, ranks_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document.
 
-    One Python step does both, so a task needs one worker with one vocabulary.
+    The digests are of the decimal ids, joined by single spaces, and of the bytes they decode
+    to.  They are taken next to the encoder, so neither ids nor bytes of whole texts leave the
+    Python worker, which holds those of some ``BATCH_CHARS`` characters at a time.
     """
 
-    @F.pandas_udf("struct<ids:array<int>,decoded:binary>")
-    def round_trip(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pd.Series) -> pd.DataFrame:
         bpe = _vocabulary(ranks_file)
-        ids = [np.array(row, np.int32) for batch in batches(texts) for row in bpe.encode_batch(batch)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.decode(row.tolist()) for row in ids]})
+        rows = [
+            (len(ids), sha256(" ".join(map(bpe.decimals.__getitem__, ids)).encode()).hexdigest(), sha256(bpe.decode(ids)).hexdigest())
+            for batch in batches(texts) for ids in bpe.encode_batch(batch)
+        ]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return documents.select("doc_id", round_trip(text_or_empty()).alias("coded")).select("doc_id", "coded.*")
+    return documents.select("doc_id", digests(text_or_empty()).alias("coded")).select("doc_id", "coded.*")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes, by document."""
-    ranks_file = tokenizer_file("byte_bpe_50k.tiktoken")
-    return encoded_documents(read(spark, data_dir, "documents"), ranks_file).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encoded_digests(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
