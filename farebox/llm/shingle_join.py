@@ -9,6 +9,8 @@ that others have are done.  The order decides the cost alone: no link is lost.
   lists, meet once instead of once for each n-gram.
 * A group is split by size, since linked sets have similar sizes, and large groups are dealt
   in blocks of which every two meet.
+* First only sketches meet: bits that differ in no more places than the sets do.  A set travels
+  whole only to groups where its sketch is close enough to one that it isn't connected with yet.
 * Within a group, index lists are ordered by size and read only where a set can reach the
   limit.  What a set shares with the others follows from the counts of a similar set, by
   the lists of the n-grams in which the two differ.
@@ -45,6 +47,9 @@ OFTEN = 4
 MORE = 15
 #: N-grams of all sets in one block of a group.
 BLOCK_GRAMS = 500_000
+#: Weight of all sketches in one block of a group.  A sketch weighs as much as its set has n-grams, and a fixed part.
+BLOCK_SKETCHES = 8_000_000
+SKETCH_WEIGHT = 1_000
 #: Sets whose counts are kept for similar ones.
 PIVOTS = 8
 #: Rows up to which the keys of texts to read again are broadcast; beyond, they are shuffled.
@@ -71,13 +76,27 @@ def _fingerprint(hashes: np.ndarray) -> int:
     return int(pd.util.hash_array(np.array([hashes.tobytes()], dtype=object), categorize=False).view(np.int64)[0])
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit for each slot of n-grams: whether the set has an odd number of them there.
+
+    Two sketches of one width differ in no more bits than the sets differ in n-grams.  The width
+    is a power of two, at least twice the size; half of it is the XOR of both halves.
+    """
+    width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount(hashes & (width - 1), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _summary(text: Column) -> Column:
-    """Fingerprint and size of each text's set."""
+    """Fingerprint, size and sketch of each text's set."""
 
-    @F.pandas_udf("struct<set:long,n:int>")
+    @F.pandas_udf("struct<set:long,n:int,sketch:binary>")
     def summary(texts: pd.Series) -> pd.DataFrame:
         found = [shingles(text) for text in texts]
-        return pd.DataFrame({"set": [_fingerprint(hashes) for hashes in found], "n": [len(hashes) for hashes in found]})
+        return pd.DataFrame({
+            "set": [_fingerprint(hashes) for hashes in found], "n": [len(hashes) for hashes in found],
+            "sketch": [sketch(hashes) for hashes in found],
+        })
 
     return summary(text)
 
@@ -176,6 +195,33 @@ def _enough(shared, total):
     return shared * (100 + PERCENT) >= total * PERCENT
 
 
+def may_link(sketches: list[bytes], sizes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Whether each set may link with one of another root, by their sketches; no set that does is missed."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, roots = sizes[order].astype(np.int64), roots[order]
+    widths = np.array([len(sketches[i]) for i in order])
+    limits = np.searchsorted(sizes, sizes * 100 // PERCENT, "right")
+    found = np.zeros(len(order), bool)
+    for width in np.unique(widths).tolist():
+        # Sets that are a third larger at most have sketches of the same or twice the width.
+        start, own, end = np.searchsorted(widths, [width, width + 1, 2 * width + 1]).tolist()
+        bits = np.frombuffer(b"".join(sketches[i] for i in order[start:own]), np.uint64).reshape(own - start, -1)
+        wider = np.frombuffer(b"".join(sketches[i] for i in order[own:end]), np.uint64).reshape(end - own, 2, -1) if end > own else bits[:0, None]
+        bits = np.concatenate([bits, np.bitwise_xor.reduce(wider, axis=1)])
+        for a in range(start, own):
+            low, high = a + 1, int(limits[a])
+            others = roots[low:high] != roots[a]
+            if not others.any():
+                continue
+            apart = np.bitwise_count(bits[a - start] ^ bits[low - start : high - start]).sum(axis=1, dtype=np.int64)
+            near = others & (apart * (100 + PERCENT) <= (sizes[a] + sizes[low:high]) * (100 - PERCENT))
+            found[a] |= near.any()
+            found[low:high] |= near
+    back = np.empty_like(found)
+    back[order] = found
+    return back
+
+
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between sets, by index, that connect all that are connected; one fewer than there are sets at most."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -222,24 +268,46 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _compared(members: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the sets that ``members`` (``group, set``) puts into one group."""
-    # A class holds sizes up to four times its smallest; sets near its end also join the next.
-    sized = members.join(sets.select("set", "n", "chosen"), "set")
-    most = F.floor(F.col("n") * 100 / PERCENT)
-    classes = F.array_distinct(F.array(*(F.floor(F.log2(size) / 2).cast("int") for size in (F.col("n"), most))))
-    sized = sized.withColumn("class", F.explode(classes))
-    groups = sized.groupBy("group", "class").agg(F.count("*").alias("sets"), F.sum("n").alias("grams")).where("sets > 1")
-    groups = groups.withColumn("blocks", F.ceil(F.col("grams") / BLOCK_GRAMS).cast("int")).checkpoint()
-    buckets = groups.agg(F.sum(F.col("grams") * F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0]
-    buckets = max(1, -(-(buckets or 0) // BLOCK_GRAMS))
+def _meetings(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``members`` (``group, class, set`` and more) with ``meeting`` and its ``bucket``.
+
+    Sets of one group and class meet at least once.  Neither a block of a group nor the average bucket weighs more than ``limit``.
+    """
+    groups = members.groupBy("group", "class").agg(F.count("*").alias("sets"), F.sum(weight).alias("weight")).where("sets > 1")
+    groups = groups.select("group", "class", "weight", F.ceil(F.col("weight") / limit).cast("int").alias("blocks")).checkpoint()
+    buckets = groups.agg(F.sum(F.col("weight") * F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0]
+    buckets = max(1, -(-(buckets or 0) // limit))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
-    dealt = (
-        sized.join(groups, ["group", "class"]).withColumn("own", own).withColumn("other", other)
+    return (
+        members.join(groups.drop("weight"), ["group", "class"]).withColumn("own", own).withColumn("other", other)
         .withColumn("meeting", F.xxhash64("group", "class", F.least("own", "other"), F.greatest("own", "other")))
-        .select("set", "chosen", "meeting", F.pmod("meeting", F.lit(buckets)).alias("bucket")).checkpoint()
+        .withColumn("bucket", F.pmod("meeting", F.lit(buckets))).drop("blocks", "own", "other")
     )
+
+
+def _near(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``group, class, set`` of the ``members`` (``group, set, root``) that may link with one of another root in their group."""
+    # A class holds sizes up to four times its smallest; sets near its end also join the next.
+    most = F.floor(F.col("n") * 100 / PERCENT)
+    classes = F.array_distinct(F.array(*(F.floor(F.log2(size) / 2).cast("int") for size in (F.col("n"), most))))
+    sized = members.join(sets.select("set", "n"), "set").withColumn("class", F.explode(classes))
+    dealt = _meetings(sized, F.col("n") + SKETCH_WEIGHT, BLOCK_SKETCHES)
+
+    def choose(bucket: pd.DataFrame) -> pd.DataFrame:
+        found = [
+            rows[may_link(rows["sketch"].tolist(), rows["n"].to_numpy(), rows["root"].to_numpy())] for _, rows in bucket.groupby("meeting")
+        ]
+        return pd.concat(found)[["group", "class", "set"]]
+
+    chosen = dealt.join(sets.select("set", "sketch"), "set").groupBy("bucket").applyInPandas(choose, "group long, class int, set long")
+    return chosen.distinct().checkpoint()
+
+
+def _compared(members: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between sets of different ``root`` that ``members`` (``group, set, root``) puts into one group."""
+    sized = _near(members, sets).join(sets.select("set", "n", "chosen"), "set")
+    dealt = _meetings(sized, F.col("n"), BLOCK_GRAMS).select("set", "chosen", "meeting", "bucket").checkpoint()
     # One document stands for each set.
     wanted = dealt.select(F.col("set"), F.col("chosen.doc_id").alias("chosen_id"), F.col("chosen.text_key").alias("chosen_key")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
@@ -270,13 +338,13 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     met = _postings(texts, levels, several).join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
 
     main = met.groupBy("set").agg(F.max_by("group", F.struct("lists", "group")).alias("main")).checkpoint()
-    first = _compared(main.select(F.col("main").alias("group"), "set"), documents, sets)
+    first = _compared(main.select(F.col("main").alias("group"), "set", F.col("set").alias("root")), documents, sets)
     roots = components(first).withColumnRenamed("node", "set")
     placed = met.join(main, "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     open_groups = placed.groupBy("group").agg(
         F.min("main").alias("main"), F.max("main").alias("last_main"), F.min("root").alias("root"), F.max("root").alias("last_root")
     ).where("main < last_main and root < last_root").select("group")
-    return first.union(_compared(met.join(open_groups, "group").select("group", "set"), documents, sets))
+    return first.union(_compared(placed.join(open_groups, "group").select("group", "set", "root"), documents, sets))
 
 
 def _placed(documents: DataFrame) -> DataFrame:
@@ -291,7 +359,7 @@ def _placed(documents: DataFrame) -> DataFrame:
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     sets = (
         keyed.where("n > 0").groupBy("set")
-        .agg(F.first("n").alias("n"), F.min(row).alias("first"), F.min(F.struct("doc_id", "text_key")).alias("chosen")).checkpoint()
+        .agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(row).alias("first"), F.min(F.struct("doc_id", "text_key")).alias("chosen")).checkpoint()
     )
     roots = components(_links(documents, sets)).withColumnRenamed("node", "set")
     roots = sets.select("set", "first").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))

@@ -85,8 +85,47 @@ def test_spanning_links_connect_what_brute_force_links():
     assert roots(range(len(sets)), found) == roots(range(len(sets)), links)
 
 
+def test_sketches_miss_no_link_and_leave_out_sets_far_apart():
+    pick = np.random.default_rng(6)
+    sets = [np.zeros(0, np.int64)]
+    for size in (1, 3, 31, 33, 60, 250, 1000):
+        base = pick.integers(1 << 62, size=size)
+        sets += [np.unique(np.append(base[pick.random(size) > lost], pick.integers(1 << 62, size=size // 9))) for lost in (0, 0.05, 0.1, 0.2)]
+        sets += [np.unique(np.append(base[: size // 2], pick.integers(1 << 62, size=size // 2))) for _ in range(4)]
+    sizes = np.array([len(s) for s in sets])
+    sketches = [shingle_join.sketch(s) for s in sets]
+    shared = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    union = sizes[:, None] + sizes - shared
+    linked = (100 * shared >= 75 * union) & (union > 0) & ~np.eye(len(sets), dtype=bool)
+    for roots_ in (np.arange(len(sets)), np.arange(len(sets)) // 2):
+        found = shingle_join.may_link(sketches, sizes, roots_)
+        assert found[(linked & (roots_[:, None] != roots_)).any(axis=1)].all()
+        far = (sizes > 200) & ~((100 * shared >= 60 * union) & ~np.eye(len(sets), dtype=bool)).any(axis=1)
+        assert far.sum() >= 6 and not found[far].any()
+
+
+def test_texts_that_share_a_passage_do_not_travel_whole(spark, monkeypatch):
+    """What is compared whole grows with near copies, not with the texts that quote the same passage."""
+    dealt = []
+    meetings = shingle_join._meetings
+
+    def watched(members, weight, limit):
+        if limit == shingle_join.BLOCK_GRAMS:
+            dealt.append(members.count())
+        return meetings(members, weight, limit)
+
+    monkeypatch.setattr(shingle_join, "_meetings", watched)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join([*passage, *(f"own{k}x{i}" for i in range(60))]) for k in range(30)]
+    documents = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.link_texts(documents).collect()}
+    assert found == {i: i for i in range(30)} | {30: 0}
+    assert sum(dealt) <= 4
+
+
 def test_groups_dealt_in_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_GRAMS", 300)
+    monkeypatch.setattr(shingle_join, "BLOCK_SKETCHES", 5000)
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join([*words[:k], f"own{k}", *words[k + 1 :]]) for k in range(60)]
     far = [" ".join([*words[:30], *(f"far{k}x{i}" for i in range(30))]) for k in range(20)]
