@@ -2,8 +2,9 @@
 
 A text is the set of its hashed ``WORDS``-grams.  Equal sets go on as one.  All sets order
 their n-grams alike, common ones last.  Linked sets then share some of the first n-grams
-of either, so only that prefix goes into inverted lists, and sets with too few n-grams there
-that others have are done.  The order decides the cost alone: no link is lost.
+of either, so only that prefix goes into inverted lists.  A table of bits, made before, tells which
+n-grams several sets have there: others don't travel, and sets with too few of them are done.
+The order decides the cost alone: no link is lost.
 
 * Lists with the same smallest set are joined, so near copies, which share most of their
   lists, meet once instead of once for each n-gram.
@@ -43,6 +44,12 @@ SLOTS = 1 << 20
 #: N-grams that a task counts together, and how often one must occur there to be common.
 COUNTED = 1_000_000
 OFTEN = 4
+#: Bits for each set, in the table of n-grams that several sets have, and the least and most in all.
+MARKS = 256
+LEAST_BITS = 1 << 26
+MOST_BITS = 1 << 28
+#: Parts of that table, each filled by one group.
+RANGES = 1024
 #: Part of a set, in hundredths, by which its prefix is longer than one common n-gram needs.
 MORE = 15
 #: N-grams of all sets in one block of a group.
@@ -153,11 +160,59 @@ def prefix(hashes: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, int
     return hashes[order[: reach + len(hashes) * MORE // 100]], reach, 1 + needed * MORE // 100
 
 
-def _postings(texts: DataFrame, levels, met=None) -> DataFrame:
-    """``gram, set`` for the prefixes of all sets.
+def _several(texts: DataFrame, levels, bits: int) -> np.ndarray:
+    """A table of bits with those of all n-grams set that the prefixes of several sets have.
 
-    With ``met``, a table of bits for n-grams that several sets have, only for those, and
-    only for sets with enough of them to be linked at all.
+    Tasks send four bytes of each n-gram, sorted into ``RANGES`` parts of the table.  N-grams with
+    equal bytes, and those of copies in other tasks, are also marked; none of several sets is missed.
+    """
+    width = bits // RANGES
+
+    def sort(held: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(held).astype(np.uint32))
+        # Two of each are enough to tell that there are several.
+        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
+        part = (slots // width % RANGES).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        ends = np.cumsum(np.bincount(part, minlength=RANGES)).tolist()
+        data, starts = slots[order], [0, *ends]
+        found = [(k, data[a:b].tobytes()) for k, (a, b) in enumerate(zip(starts, ends, strict=False)) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())], names=["part", "slots"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, names = [], 0, set()
+        for batch in batches:
+            for text in batch.column(0):
+                hashes = shingles(text.as_py())
+                name = _fingerprint(hashes)
+                if not len(hashes) or name in names:
+                    continue
+                names.add(name)
+                held.append(prefix(hashes, levels.value)[0])
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield sort(held)
+                    held, size, names = [], 0, set()
+        if held:
+            yield sort(held)
+
+    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+        slots = np.sort(np.frombuffer(b"".join(rows["slots"]), np.uint32))
+        marks = np.zeros(width, bool)
+        marks[slots[1:][slots[1:] == slots[:-1]] % width] = True
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+    found = texts.select("text").mapInArrow(send, "part int, slots binary").groupBy("part").applyInPandas(mark, "part int, marks binary").toArrow()
+    table = np.zeros((RANGES, width // 64), np.int64)
+    for part, marks in zip(found["part"].to_pylist(), found["marks"], strict=True):
+        table[part] = np.frombuffer(marks.as_buffer(), np.int64)
+    return table.reshape(-1)
+
+
+def _postings(texts: DataFrame, levels, several) -> DataFrame:
+    """``gram, set`` for the n-grams in the prefixes of all sets that ``several``, a table of bits, marks.
+
+    Sets with too few of these to be linked at all are left out.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,27 +224,16 @@ def _postings(texts: DataFrame, levels, met=None) -> DataFrame:
                 if not len(hashes) or name in sets:
                     continue
                 first, reach, least = prefix(hashes, levels.value)
-                if met is not None:
-                    slot = first & (len(met.value) * 64 - 1)
-                    several = met.value[slot >> 6] >> (slot & 63) & 1 == 1
-                    first = first[:reach][several[:reach]] if several.sum() >= least else first[:0]
-                grams.append(first)
-                sets[name] = len(first)
+                slot = first & (len(several.value) * 64 - 1)
+                marked = several.value[slot >> 6] >> (slot & 63) & 1 == 1
+                grams.append(first[:reach][marked[:reach]] if marked.sum() >= least else first[:0])
+                sets[name] = len(grams[-1])
             named = np.repeat(np.array(list(sets), np.int64), np.array(list(sets.values()), np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(named)], names=["gram", "set"])
 
     return texts.select("text").mapInArrow(post, "gram long, set long")
 
 
-def _marked(grams: DataFrame, bits: int = 1 << 26) -> np.ndarray:
-    """A table of bits with those of the given n-grams set; at most one row for each 64 bits comes to the driver."""
-    slot = F.col("gram").bitwiseAND(bits - 1)
-    rows = grams.groupBy(F.shiftright(slot, 6).alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, int(gram & 63))")).alias("marks")).toArrow()
-    table = np.zeros(bits // 64, np.int64)
-    table[rows["number"].to_numpy()] = rows["marks"].to_numpy()
-    return table
-
-
 def _enough(shared, total):
     """Whether sets with so many members in all share enough of their union."""
     return shared * (100 + PERCENT) >= total * PERCENT
@@ -330,12 +374,11 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     context = documents.sparkSession.sparkContext
     texts = documents.select(text_or_empty().alias("text"))
     levels = context.broadcast(common_grams(texts))
-    lists = (
-        _postings(texts, levels).groupBy("gram").agg(F.min("set").alias("group"), F.max("set").alias("last"))
-        .where("group < last").select("gram", "group").checkpoint()
-    )
-    several = context.broadcast(_marked(lists))
-    met = _postings(texts, levels, several).join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
+    bits = min(max(MARKS * sets.count(), LEAST_BITS), MOST_BITS)
+    several = context.broadcast(_several(texts, levels, 1 << (bits - 1).bit_length()))
+    postings = _postings(texts, levels, several).checkpoint()
+    lists = postings.groupBy("gram").agg(F.min("set").alias("group"), F.max("set").alias("last")).where("group < last").select("gram", "group")
+    met = postings.join(lists, "gram").groupBy("set", "group").agg(F.count("*").alias("lists")).checkpoint()
 
     main = met.groupBy("set").agg(F.max_by("group", F.struct("lists", "group")).alias("main")).checkpoint()
     first = _compared(main.select(F.col("main").alias("group"), "set", F.col("set").alias("root")), documents, sets)

@@ -123,6 +123,16 @@ def test_texts_that_share_a_passage_do_not_travel_whole(spark, monkeypatch):
     assert sum(dealt) <= 4
 
 
+def test_only_ngrams_of_several_texts_travel(spark):
+    own = [" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcdef"]
+    texts = spark.createDataFrame([(text,) for text in [*own, own[0] + " end"]], "text string").repartition(3)
+    levels = spark.sparkContext.broadcast(np.zeros(shingle_join.SLOTS, np.int8))
+    several = spark.sparkContext.broadcast(shingle_join._several(texts, levels, shingle_join.LEAST_BITS))
+    sent = shingle_join._postings(texts, levels, several).groupBy("set").count().collect()
+    alike = {shingle_join._fingerprint(shingle_join.shingles(text)) for text in (own[0], own[0] + " end")}
+    assert {row["set"] for row in sent} == alike
+
+
 def test_groups_dealt_in_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_GRAMS", 300)
     monkeypatch.setattr(shingle_join, "BLOCK_SKETCHES", 5000)
