@@ -1,17 +1,18 @@
 """Keep staged trips (and the daily trips report) current from a stream of
 raw extracts.
 
-Each micro-batch is merged into a table of the latest valid raw row per trip
-key, partitioned by pickup day.  Only the days a batch touches are rewritten:
-their stored winners and the batch's candidates are deduplicated together,
-then those days are replaced in the winners table, in the staged table (the
-winners enriched), and optionally in the trips report.
+Each micro-batch appends its valid rows to a table of arrived rows, partitioned by
+pickup day.  Only the days a batch touches are rewritten: the latest arrived row of
+each of their trips, enriched, replaces them in the staged table and, optionally,
+their aggregates in the trips report.  Arrived rows are written once and travel
+once for each batch that touches their day.
 
 The merge takes the same maximum as batch staging (latest extraction, fixed
 tie order), and a maximum does not care about arrival order or batch split,
 so after every row has arrived the tables equal a batch run over all rows.
-Replaying a batch after a restart merges the same rows again and changes
-nothing; the stream's checkpoint records which files were already taken.
+Replaying a batch after a restart appends the same rows again, which changes no
+maximum, and rewrites the same days from the arrived rows, whatever the stop left of
+them; the stream's checkpoint records which files were already taken.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox import storage
 from farebox.functions.datetimes import Moment, as_datetime
 from farebox.operators.clean import in_window, valid_trips
 from farebox.operators.dedup import keep_latest
@@ -30,17 +30,30 @@ from farebox.operators.enrich import Lookups, enrich
 from farebox.operators.reports import trips_report
 from farebox.operators.staging import staged_columns
 from farebox.plans.trips import TripWarehouse
-from farebox.schema import RAW_COLUMNS, RAW_SCHEMA
+from farebox.schema import DEDUP_KEY, RAW_SCHEMA
 from farebox.sinks.journal import complete_replacements
-from farebox.sinks.layout import days_of
-from farebox.sinks.tables import DayPartitionedTable, replace_days
+from farebox.sinks.layout import days_of, overwrite_days
+from farebox.sinks.tables import DayPartitionedTable, append_table, replace_days
 
 
-def winners_table(wh: TripWarehouse) -> DayPartitionedTable:
-    """Latest valid raw row per trip key, partitioned by pickup day."""
+#: Arrived rows of one day that a task takes at most, on average.
+ROWS_PER_TASK = 2_000_000
+
+
+def arrived_table(wh: TripWarehouse) -> DayPartitionedTable:
+    """Valid raw rows as they arrived, partitioned by pickup day."""
     return DayPartitionedTable(f"{wh.root.rstrip('/')}/latest_raw", RAW_SCHEMA, "pickup_date", "pickup_datetime")
 
 
+def latest_by_day(arrived: DataFrame, parts: int) -> DataFrame:
+    """The latest row of each trip, with each pickup day in at most ``parts`` tasks.
+
+    The shuffle that brings a trip's rows together also lays them out for a write by day.
+    """
+    placed = arrived.withColumn("__day", F.to_date("pickup_datetime")).withColumn("__part", F.pmod(F.hash("pickup_datetime"), F.lit(parts)))
+    return keep_latest(placed.repartition("__day", "__part"), ["__day", "__part", *DEDUP_KEY]).drop("__day", "__part")
+
+
 @dataclass
 class StagingUpsert:
     """``foreachBatch`` handler that upserts staged trips by trip key."""
@@ -53,23 +66,20 @@ class StagingUpsert:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        winners = winners_table(self.wh)
-        # A batch comes again after a stop; its merge must not start from half-replaced days.
-        complete_replacements(spark, winners)
-        candidates = keep_latest(valid_trips(in_window(batch, "pickup_datetime", self.start, self.end)))
-        # Stored winners of the days the batch touches.  The day list is
-        # bounded by the window's day count, so it is broadcast, and the
-        # semi-join on the partition column prunes the other days' files.
-        touched = candidates.select(F.to_date("pickup_datetime").alias(winners.partition_column)).distinct()
-        stored = storage.read_parquet_or_empty(spark, winners.path, winners.stored_schema).join(
-            F.broadcast(touched), winners.partition_column, "left_semi"
-        )
-        merged = keep_latest(stored.select(*RAW_COLUMNS).unionByName(candidates.select(*RAW_COLUMNS)))
-        days = replace_days(merged, winners).written_days
+        arrived = arrived_table(self.wh)
+        # What other runs left half replaced comes first.
+        for table in (arrived, self.wh.staged):
+            complete_replacements(spark, table)
+        valid = arrived.with_day(valid_trips(in_window(batch, "pickup_datetime", self.start, self.end)))
+        # At most the window's days.
+        days = sorted(row[0] for row in valid.select(arrived.partition_column).distinct().collect())
         if not days:
             return
-        fresh = days_of(spark, winners, days)
-        replace_days(staged_columns(enrich(fresh, self.lookups)), self.wh.staged, days)
+        append_table(valid, arrived.path, arrived.partition_column)
+        stored = days_of(spark, arrived, days)
+        largest = stored.groupBy(F.to_date("pickup_datetime")).count().agg(F.max("count")).first()[0]
+        latest = latest_by_day(stored, 1 + largest // ROWS_PER_TASK)
+        overwrite_days(self.wh.staged.with_day(staged_columns(enrich(latest, self.lookups))), self.wh.staged)
         if self.update_report:
             replace_days(trips_report(days_of(spark, self.wh.staged, days)), self.wh.report("trips_report"), days)
 

@@ -10,6 +10,7 @@ import time
 import pyspark.sql.functions as F
 
 from farebox.jobs import common
+from farebox.operators.dedup import keep_latest
 from farebox.operators.enrich import Lookups
 from farebox.operators.reports import trips_report
 from farebox.operators.staging import stage_trips
@@ -17,7 +18,7 @@ from farebox.plans.trips import TripWarehouse
 from farebox.schema import PAYMENT_SCHEMA, RATE_CODE_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA
 from farebox.sinks.tables import read_day_table
 from farebox.streaming.late import late_row_counts
-from farebox.streaming.staging import raw_stream, start_staging_stream
+from farebox.streaming.staging import latest_by_day, raw_stream, start_staging_stream
 from tests.frames import assert_same_rows
 
 T0 = dt.datetime(2024, 3, 5, 8, 0, 0)
@@ -88,6 +89,13 @@ def test_stream_equals_batch_under_any_order_and_restart(spark):
     assert_same_rows(report, trips_report(expected).toPandas())
 
 
+def test_latest_rows_are_found_and_laid_out_in_one_shuffle(spark):
+    rows = spark.createDataFrame(_rows(), RAW_SCHEMA)
+    latest = latest_by_day(rows, 2)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert_same_rows(latest, keep_latest(rows).toPandas())
+
+
 def test_late_rows_are_dropped_after_the_watermark(spark):
     root = tempfile.mkdtemp(prefix="farebox-late-test-")
     landing = f"{root}/landing"
