@@ -1,10 +1,11 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-A multinomial logistic regression on sparse word n-grams tells licence families and an
-``unknown`` class apart.  It is trained on the notices below, each alone and between
-other words, against a bounded sample of the corpus's own paragraphs.  The probability
-from which a paragraph is believed to hold a licence is calibrated on other paragraphs of
-that sample.  A predicted family must then be confirmed: the paragraph has to hold most of
+A multinomial logistic regression on words and word pairs tells licence families and an
+``unknown`` class apart.  Its features are those that notices are made of.  It is trained on
+the notices below, each alone and beside words of the corpus, against every paragraph of the
+corpus that holds none; paragraphs with equal features are one weighted example.  The
+probability from which a paragraph is believed to hold a licence is calibrated on all of them
+too.  A predicted family must then be confirmed: the paragraph has to hold most of
 the n-grams of one of the family's templates.  A notice of several licences names each.
 
 Paragraphs are lines.  Long ones are read in overlapping windows, so the words around a
@@ -15,8 +16,10 @@ once for each.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +79,9 @@ TEMPLATES = {
 #: Words that are judged together, and from one window to the next; the longest template fits into what they share.
 WINDOW = 40
 STEP = 16
-FEATURES = 1 << 14
-#: Windows of corpus paragraphs that the model sees: half to train on, half to calibrate with.
-SAMPLE_PARAGRAPHS = 4_000
-#: Calibration windows that may pass as a licence before templates are compared.
+#: Words of notices that any text has; n-grams of nothing else are no features.
+COMMON = frozenset("a all and any are be by can except in is it may no not of or the this to under use with without you".split())
+#: Windows without a notice that may pass as a licence before templates are compared.
 FALSE_SHARE = 0.005
 #: Share of the chance of any licence that a family must have to be named beside others.
 NAMED = 0.01
@@ -145,49 +147,77 @@ def _best_of_each(found: DataFrame) -> DataFrame:
     )
 
 
-def _held(template: str) -> Column:
-    """The share of a template's n-grams that the column ``grams`` holds."""
+def _held(template: str, grams: Column) -> Column:
+    """The share of a template's n-grams that ``grams`` holds."""
     wanted = sorted(_template_ngrams(template))
-    return F.size(F.array_intersect("grams", F.lit(wanted))) / len(wanted)
+    return F.size(F.array_intersect(grams, F.lit(wanted))) / len(wanted)
+
+
+def _tells(gram: str) -> bool:
+    return not COMMON.issuperset(gram.split())
+
+
+VOCABULARY = sorted({gram for family in TEMPLATES.values() for t in family for gram in _template_ngrams(t) if _tells(gram)})
+#: No notice is confirmed with fewer features.
+FEWEST = min(
+    math.ceil(CONFIRMED * len(grams)) - sum(not _tells(gram) for gram in grams)
+    for family in TEMPLATES.values() for grams in map(_template_ngrams, family)
+)
+
+
+def features(found: Column) -> Column:
+    """The distinct words and word pairs that notices are made of, in order."""
+    telling = [gram for gram in VOCABULARY if " " not in gram]
+    pairs = F.zip_with(found, F.slice(found, 2, WINDOW), lambda a, b: F.when(a.isin(telling) | b.isin(telling), F.concat(a, F.lit(" "), b)))
+    known = F.filter(F.concat(found, pairs), lambda gram: gram.isin(VOCABULARY))
+    return F.when(F.exists(found, lambda word: word.isin(telling)), F.array_sort(F.array_distinct(known))).otherwise(F.array().cast("array<string>"))
+
+
+def windows_without_notice(read_in: DataFrame) -> DataFrame:
+    """``features, windows``: how many of all windows that hold no notice have these features."""
+    grams = ngrams(F.col("words"))
+    notice = F.greatest(*(_held(t, grams) for family in TEMPLATES.values() for t in family)) >= CONFIRMED
+    return (
+        read_in.select("words", features(F.col("words")).alias("features"))
+        .where(F.when(F.size("features") >= FEWEST, ~notice).otherwise(True))
+        .groupBy("features").agg(F.count(F.lit(1)).alias("windows"))
+    )
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id, line, family, probability, similarity`` of every confirmed notice."""
     spark = documents.sparkSession
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
+    vectors = CountVectorizerModel.from_vocabulary(VOCABULARY, inputCol="features", outputCol="vector").setBinary(True)
     read_in = windows(paragraphs(documents))
-    best = F.greatest(*(_held(t) for family in TEMPLATES.values() for t in family))
-    # Nearly every text has a window, so this share of all windows is enough and does not grow with the corpus.
-    share = min(1.0, 2 * SAMPLE_PARAGRAPHS / max(1, documents.count()))
-    highest = int(share * (2**64 - 1)) - 2**63
-    sample = (
-        read_in.select("words", F.xxhash64("words").alias("order")).where(F.col("order") <= min(highest, 2**63 - 1)).orderBy("order").limit(SAMPLE_PARAGRAPHS)
-        .select(ngrams(F.col("words")).alias("grams"), "order")
-        .where(best < CONFIRMED).withColumn("part", F.pmod("order", F.lit(2))).checkpoint()
-    )
-    notices = spark.createDataFrame(
-        [(t, float(k)) for k, family in enumerate(TEMPLATES.values()) for t in family], "notice string, label double"
+    # A window without any feature stands for corpora of nothing but notices.
+    nothing = spark.createDataFrame([([], 1)], "features array<string>, windows long")
+    others = windows_without_notice(read_in).union(nothing).checkpoint()
+    total = others.agg(F.sum("windows")).first()[0]
+    notices = [(t, float(k)) for k, family in enumerate(TEMPLATES.values()) for t in family]
+    alone = spark.createDataFrame(notices, "notice string, label double").coalesce(1).select(
+        features(words(F.col("notice"))).alias("features"), "label", F.lit(1.0).alias("weight")
     )
-    around = sample.where("part = 0").select(F.slice("grams", 1, 6).alias("around")).limit(40)
-    examples = notices.select(ngrams(words(F.col("notice"))).alias("grams"), "label")
-    embedded = examples.join(around).select(F.array_union("grams", "around").alias("grams"), "label")
-    others = sample.where("part = 0").select("grams", F.lit(float(len(TEMPLATES))).alias("label"))
-    model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(
-        hashing.transform(examples.union(embedded).union(others)).coalesce(8)
+    around = others.select(F.explode("features").alias("gram"), "windows").groupBy("gram").agg((F.sum("windows") / total).alias("weight"))
+    beside = alone.drop("weight").join(F.broadcast(around)).select(F.array_union("features", F.array("gram")).alias("features"), "label", "weight")
+    # All other windows together weigh as much as the notices.
+    against = others.select("features", F.lit(float(len(TEMPLATES))).alias("label"), (F.col("windows") * (len(notices) / total)).alias("weight"))
+    model = LogisticRegression(featuresCol="vector", weightCol="weight", maxIter=40, regParam=1e-3, family="multinomial").fit(
+        vectors.transform(alone.union(beside).union(against))
     )
 
     def scored(rows: DataFrame) -> DataFrame:
         chances = vector_to_array("probability")
-        return model.transform(hashing.transform(rows)).withColumn("chances", chances).withColumn("licensed", 1 - F.element_at("chances", -1))
+        return model.transform(vectors.transform(rows)).withColumn("chances", chances).withColumn("licensed", 1 - F.element_at("chances", -1))
 
-    level = scored(sample.where("part = 1")).agg(F.percentile_approx("licensed", 1 - FALSE_SHARE)).first()[0]
-    level = min(max(level or 0.5, 0.2), 0.9)
+    level = scored(others).agg(F.percentile(F.round("licensed", 4), 1 - FALSE_SHARE, F.col("windows"))).first()[0]
+    level = min(max(level, 0.2), 0.9)
     families = F.array(*(
-        F.struct(F.lit(family).alias("family"), F.get("chances", k).alias("probability"), F.greatest(F.lit(0.0), *map(_held, notices)).alias("similarity"))
-        for k, (family, notices) in enumerate(TEMPLATES.items())
+        F.struct(F.lit(family).alias("family"), F.get("chances", k).alias("probability"), F.greatest(F.lit(0.0), *(_held(t, F.col("grams")) for t in family_notices)).alias("similarity"))
+        for k, (family, family_notices) in enumerate(TEMPLATES.items())
     ))
     found = (
-        scored(read_in.withColumn("grams", ngrams(F.col("words"))))
+        scored(read_in.withColumn("features", features(F.col("words"))).where(F.size("features") >= FEWEST))
+        .withColumn("grams", ngrams(F.col("words")))
         .where(F.col("licensed") >= level)
         .select("doc_id", "line", "row", "start", "licensed", F.inline(families))
         .where((F.col("similarity") >= CONFIRMED) & (F.col("probability") >= NAMED * F.col("licensed")))
