@@ -8,6 +8,7 @@ import tempfile
 import time
 
 import pyspark.sql.functions as F
+import pytest
 
 from farebox.jobs import common
 from farebox.operators.dedup import keep_latest
@@ -16,9 +17,11 @@ from farebox.operators.reports import trips_report
 from farebox.operators.staging import stage_trips
 from farebox.plans.trips import TripWarehouse
 from farebox.schema import PAYMENT_SCHEMA, RATE_CODE_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA
+from farebox.sinks.layout import overwrite_days
 from farebox.sinks.tables import read_day_table
+from farebox.streaming import staging
 from farebox.streaming.late import late_row_counts
-from farebox.streaming.staging import latest_by_day, raw_stream, start_staging_stream
+from farebox.streaming.staging import StagingUpsert, latest_by_day, raw_stream, start_staging_stream
 from tests.frames import assert_same_rows
 
 T0 = dt.datetime(2024, 3, 5, 8, 0, 0)
@@ -96,6 +99,62 @@ def test_latest_rows_are_found_and_laid_out_in_one_shuffle(spark):
     assert_same_rows(latest, keep_latest(rows).toPandas())
 
 
+def _upsert(spark):
+    wh = TripWarehouse(f"{tempfile.mkdtemp(prefix='farebox-stream-test-')}/tables")
+    return StagingUpsert(wh, _lookups(spark), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1), update_report=True)
+
+
+def _assert_current(spark, upsert, rows):
+    expected = stage_trips(spark.createDataFrame(rows, RAW_SCHEMA), upsert.lookups, upsert.start, upsert.end)
+    assert_same_rows(read_day_table(spark, upsert.wh.staged), expected.toPandas())
+    assert_same_rows(read_day_table(spark, upsert.wh.report("trips_report")), trips_report(expected).toPandas())
+
+
+def test_a_late_row_sends_only_its_own_trip_through_the_shuffle(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(staging, "latest_by_day", lambda rows, parts: sent.append(rows.count()) or latest_by_day(rows, parts))
+    upsert = _upsert(spark)
+    first = [_trip(minute, 10.0, 1.0, 6) for minute in range(600)]
+    late = [_trip(7, 10.0, 3.0, 9), _trip(8, 10.0, 3.0, 5), _trip(601, 10.0, 1.0, 9), _trip(60 * 24, 9.0, 1.0, 9)]
+    upsert(spark.createDataFrame(first, RAW_SCHEMA), 0)
+    upsert(spark.createDataFrame(late, RAW_SCHEMA), 1)
+    assert sent[0] == 600
+    # The late rows, the older ones of their trips and some that share a mark with them.
+    assert 6 <= sent[1] < 150
+    _assert_current(spark, upsert, first + late)
+
+
+def test_days_that_a_stop_left_damaged_are_built_from_all_arrived_rows(spark, monkeypatch):
+    upsert = _upsert(spark)
+    first = [_trip(minute, 10.0, 1.0, 6) for minute in range(50)]
+    late, other = [_trip(7, 10.0, 3.0, 9)], [_trip(60 * 24, 9.0, 1.0, 9)]
+    upsert(spark.createDataFrame(first, RAW_SCHEMA), 0)
+
+    def stop_half_way(rows, table):
+        overwrite_days(rows.limit(1), table)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(staging, "overwrite_days", stop_half_way)
+        with pytest.raises(InterruptedError):
+            upsert(spark.createDataFrame(late, RAW_SCHEMA), 1)
+    assert read_day_table(spark, upsert.wh.staged).count() == 1
+    upsert(spark.createDataFrame(other, RAW_SCHEMA), 2)
+    _assert_current(spark, upsert, first + late + other)
+
+
+def test_days_of_many_files_are_gathered_again(spark, monkeypatch):
+    monkeypatch.setattr(staging, "FILES_PER_TASK", 2)
+    upsert = _upsert(spark)
+    rows = [_trip(minute, 10.0, 1.0, 6) for minute in range(6)]
+    files = []
+    for epoch, row in enumerate(rows):
+        upsert(spark.createDataFrame([row], RAW_SCHEMA), epoch)
+        files.append(len(read_day_table(spark, upsert.wh.staged).inputFiles()))
+    assert max(files) <= 4 and files[-1] < len(rows)
+    _assert_current(spark, upsert, rows)
+
+
 def test_late_rows_are_dropped_after_the_watermark(spark):
     root = tempfile.mkdtemp(prefix="farebox-late-test-")
     landing = f"{root}/landing"
